@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only behind a measured bound on its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every executor. The sides that
+# pass through here are file listings (a few narrow columns per station
+# file), so this bound keeps a broadcast in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so the join falls back to a shuffle join, where adaptive
+    execution splits any skewed partition.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
