@@ -1,4 +1,4 @@
-"""Column expressions that turn a raw text line into twelve typed integers.
+"""Parsing raw text lines into twelve typed integers.
 
 A good line, once trimmed of whitespace at both ends, holds exactly twelve
 tokens separated by runs of whitespace. Each token is an optional minus sign
@@ -6,13 +6,16 @@ followed by ASCII digits and must fit a signed 32-bit integer. The token
 ``-9999`` exactly means a missing value; any other token is its integer value,
 so ``-09999`` is the number -9999.
 
-Everything here is a built-in Spark expression, so parsing runs inside
-whole-stage code generation next to the scan; no Python touches a line.
+Parsing is a chain of projections: :func:`tokenize` trims and splits each
+line once into helper columns, and the other functions read those columns.
+Keeping the split in its own column means Spark evaluates it once per line
+instead of once per field. Everything is a built-in expression, so parsing
+runs in whole-stage generated code next to the scan; no Python sees a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import is_real_date
@@ -20,12 +23,19 @@ from stationlake.schema import LINE_FIELDS, MISSING_TOKEN
 
 N_FIELDS = len(LINE_FIELDS)
 
-# Java regular expressions: surrounding whitespace, a run of whitespace, one
-# integer token, and a whole line of twelve integer tokens.
+# Helper columns added by tokenize().
+TRIMMED = "_line_trimmed"
+TOKENS = "_line_tokens"
+
+# Java regular expressions: surrounding whitespace, a run of whitespace, and
+# a whole line of twelve integer tokens.
 _EDGE_SPACE = r"^\s+|\s+$"
 _SPACE_RUN = r"\s+"
 _INT_TOKEN = r"-?[0-9]+"
 _TWELVE_INTS = rf"^{_INT_TOKEN}(\s+{_INT_TOKEN}){{{N_FIELDS - 1}}}$"
+# A run of ten or more significant digits: the only tokens that can leave the
+# signed 32-bit range, so only lines holding one get the exact range check.
+_TEN_DIGITS = r"[1-9][0-9]{9}"
 
 # Reasons a line cannot be loaded, in the order they are tested.
 REASON_FIELD_COUNT = "field_count"
@@ -34,99 +44,105 @@ REASON_OUT_OF_RANGE = "out_of_range"
 REASON_BAD_DATE = "bad_date"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def tokenize(df: DataFrame, line: str = "line") -> DataFrame:
+    """Adds the trimmed line and its whitespace-separated tokens as helper columns."""
+    trimmed = F.regexp_replace(F.col(line), _EDGE_SPACE, "")
+    return df.withColumn(TRIMMED, trimmed).withColumn(TOKENS, F.split(F.col(TRIMMED), _SPACE_RUN))
 
 
-def trimmed(line: str | Column) -> Column:
-    """The line without whitespace (spaces, tabs, carriage returns) at either end."""
-    return F.regexp_replace(_col(line), _EDGE_SPACE, "")
+def drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(TRIMMED, TOKENS)
 
 
-def tokens(line: str | Column) -> Column:
-    """The whitespace-separated tokens of a line; a blank line gives ``[""]``."""
-    return F.split(trimmed(line), _SPACE_RUN)
+def token_count() -> Column:
+    """Number of tokens on a line; 0 for a blank line."""
+    return F.when(F.col(TRIMMED) == "", F.lit(0)).otherwise(F.size(TOKENS))
 
 
-def token_count(line: str | Column) -> Column:
-    """Number of tokens on a line; 0 for a blank line."""
-    t = trimmed(line)
-    return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, _SPACE_RUN)))
+def _token(i: int) -> Column:
+    return F.col(TOKENS).getItem(i)
 
 
-def _all_in_int_range(toks: Column) -> Column:
-    checks = [toks.getItem(i).try_cast("int").isNotNull() for i in range(N_FIELDS)]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+def _tokens_fit_int() -> Column:
+    exact = F.forall(F.col(TOKENS), lambda t: t.try_cast("int").isNotNull())
+    return ~F.col(TRIMMED).rlike(_TEN_DIGITS) | exact
 
 
-def token_value(token: Column) -> Column:
-    """Integer value of a token, NULL for the missing-value token."""
-    return F.when(token == F.lit(MISSING_TOKEN), F.lit(None).cast("int")).otherwise(
-        token.cast("int")
-    )
+def parses() -> Column:
+    """True when a tokenized line holds exactly twelve integers that fit 32 bits.
+
+    One regular expression covers the token count and the integer syntax;
+    the range check runs only on lines holding a ten-digit run.
+    """
+    return F.col(TRIMMED).rlike(_TWELVE_INTS) & _tokens_fit_int()
 
 
-def parse_failure(line: str | Column) -> Column:
-    """Why a line cannot be loaded, or NULL when it parses.
+def parse_failure() -> Column:
+    """Why a tokenized line cannot be loaded, or NULL when it parses.
 
-    One of ``field_count``, ``not_integer`` or ``out_of_range``, the first that
+    ``field_count``, ``not_integer`` or ``out_of_range``, the first that
     applies. Dates are not checked here: see :func:`load_failure`.
     """
-    t = trimmed(line)
-    toks = F.split(t, _SPACE_RUN)
-    n = F.when(t == "", F.lit(0)).otherwise(F.size(toks))
     return (
-        F.when(n != N_FIELDS, F.lit(REASON_FIELD_COUNT))
-        .when(~t.rlike(_TWELVE_INTS), F.lit(REASON_NOT_INTEGER))
-        .when(~_all_in_int_range(toks), F.lit(REASON_OUT_OF_RANGE))
+        F.when(parses(), F.lit(None).cast("string"))
+        .when(token_count() != N_FIELDS, F.lit(REASON_FIELD_COUNT))
+        .when(~F.col(TRIMMED).rlike(_TWELVE_INTS), F.lit(REASON_NOT_INTEGER))
+        .otherwise(F.lit(REASON_OUT_OF_RANGE))
+    )
+
+
+def token_value(token: Column) -> Column:
+    """Integer value of a valid token, NULL for the missing-value token."""
+    return F.when(token == F.lit(MISSING_TOKEN), F.lit(None).cast("int")).otherwise(
+        token.cast("int")
     )
 
 
-def load_failure(line: str | Column) -> Column:
-    """Like :func:`parse_failure`, adding ``bad_date`` for an impossible date.
+def with_parse_failure(df: DataFrame, name: str = "reason") -> DataFrame:
+    """Adds the parse failure of a tokenized line as column ``name``."""
+    return df.withColumn(name, parse_failure())
+
 
-    The date is tested only when year, month and day are all present; a line
-    with a missing date part is not a bad date.
+def load_failure(failure: str = "reason") -> Column:
+    """A parse failure, or ``bad_date`` when year, month and day are all present
+    but form no real date. Needs the ``failure`` column of :func:`with_parse_failure`.
     """
-    toks = tokens(line)
-    y, m, d = (token_value(toks.getItem(i)) for i in range(3))
-    failure = parse_failure(line)
-    return F.when(failure.isNotNull(), failure).when(
+    y, m, d = (token_value(_token(i)) for i in range(3))
+    return F.when(F.col(failure).isNotNull(), F.col(failure)).when(
         y.isNotNull() & m.isNotNull() & d.isNotNull() & ~is_real_date(y, m, d),
         F.lit(REASON_BAD_DATE),
     )
 
 
-def checked_tokens(line: str | Column, context: Column | None = None) -> Column:
-    """The tokens of a line, raising an error for a line that does not parse.
+def strict_fields(df: DataFrame, context: Column) -> DataFrame:
+    """Replaces the helper columns of a tokenized frame by the twelve typed fields.
 
-    The check sits inside the expression that yields the tokens, so every
-    column read from them carries it and it cannot be optimised away.
+    A line that does not parse fails the query; ``context`` (for instance the
+    file it came from) goes into the error message. The check sits in the
+    expression every field is read from, so it cannot be optimised away; give
+    it a column from the file side of a join so it is never pushed below
+    the join onto lines the join would drop.
     """
-    message = F.concat(F.lit("malformed line: "), F.coalesce(_col(line), F.lit("<null>")))
-    if context is not None:
-        message = F.concat(message, F.lit(" in "), context.cast("string"))
-    return F.when(parse_failure(line).isNull(), tokens(line)).otherwise(
+    message = F.concat(
+        F.lit("malformed line in "), context.cast("string"), F.lit(": "), F.col(TRIMMED)
+    )
+    checked = F.when(parses(), F.col(TOKENS)).otherwise(
         F.raise_error(message).cast("array<string>")
     )
+    out = df.withColumn(TOKENS, checked)
+    out = out.select(
+        *[c for c in df.columns if c not in (TRIMMED, TOKENS)],
+        *[token_value(_token(i)).alias(name) for i, name in enumerate(LINE_FIELDS)],
+    )
+    return out
 
 
-def typed_fields(line: str | Column, context: Column | None = None) -> list[Column]:
-    """The twelve typed columns of a line, named as in the hourly table.
-
-    Fails the query on a line that does not parse.
+def lenient_fields(df: DataFrame, failure: str = "reason") -> DataFrame:
+    """Replaces the helper columns by the twelve typed fields, all NULL on a line
+    whose ``failure`` column is set. Needs :func:`with_parse_failure` first.
     """
-    toks = checked_tokens(line, context)
-    return [token_value(toks.getItem(i)).alias(name) for i, name in enumerate(LINE_FIELDS)]
-
-
-def lenient_fields(line: str | Column) -> list[Column]:
-    """The twelve typed columns of a line, all NULL when it does not parse."""
-    ok = parse_failure(line).isNull()
-    toks = tokens(line)
-    return [
-        F.when(ok, token_value(toks.getItem(i))).alias(name) for i, name in enumerate(LINE_FIELDS)
-    ]
+    ok = F.col(failure).isNull()
+    return df.select(
+        *[c for c in df.columns if c not in (TRIMMED, TOKENS)],
+        *[F.when(ok, token_value(_token(i))).alias(name) for i, name in enumerate(LINE_FIELDS)],
+    )

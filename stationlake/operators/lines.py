@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.lines import (
-    lenient_fields,
-    load_failure,
-    parse_failure,
-    typed_fields,
-)
+from stationlake.functions import lines as parse
 from stationlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from stationlake.schema import LINE_FIELDS
 
@@ -43,18 +38,21 @@ def hourly_rows(tagged_lines: DataFrame) -> DataFrame:
 
     ``station_id`` comes from the file name, never from the line.
     """
-    context = F.concat(F.lit("version "), F.col("version_id").cast("string"))
-    return tagged_lines.select("station_id", *typed_fields("line", context))
+    context = F.concat(
+        F.lit("a file of station "), F.col("station_id"), F.lit(", version "),
+        F.col("version_id").cast("string"),
+    )
+    tokens = parse.tokenize(tagged_lines.select("version_id", "station_id", "line"))
+    return parse.strict_fields(tokens, context).select("station_id", *LINE_FIELDS)
 
 
-def lenient_rows(tagged_lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def lenient_rows(tagged_lines: DataFrame) -> DataFrame:
     """Tagged lines with a ``reason`` (NULL when the line parses) and typed fields.
 
     Fields are NULL on a line that does not parse; nothing fails.
     """
-    return tagged_lines.select(
-        *keep, parse_failure("line").alias("reason"), *lenient_fields("line")
-    )
+    parsed = parse.with_parse_failure(parse.tokenize(tagged_lines))
+    return parse.lenient_fields(parsed)
 
 
 def malformed(tagged_lines: DataFrame) -> DataFrame:
@@ -62,9 +60,10 @@ def malformed(tagged_lines: DataFrame) -> DataFrame:
 
     Reasons: ``field_count``, ``not_integer``, ``out_of_range``, ``bad_date``.
     """
-    return tagged_lines.withColumn("reason", load_failure("line")).where(
-        F.col("reason").isNotNull()
-    )
+    parsed = parse.with_parse_failure(parse.tokenize(tagged_lines), "_parse")
+    return parse.drop_helpers(
+        parsed.withColumn("reason", parse.load_failure("_parse")).drop("_parse")
+    ).where(F.col("reason").isNotNull())
 
 
 def version_line_stats(versions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -79,10 +78,8 @@ def version_line_stats(versions: DataFrame, lines: DataFrame) -> DataFrame:
     holds a third of all lines spreads over many groups; the second works on
     at most one row per version-day.
     """
-    parsed = lines.select(
-        "version_id",
-        parse_failure("line").alias("reason"),
-        *[c for c in lenient_fields("line")[:3]],
+    parsed = lenient_rows(lines.select("version_id", "line")).select(
+        "version_id", "reason", *LINE_FIELDS[:3]
     )
     per_day = parsed.groupBy("version_id", *LINE_FIELDS[:3]).agg(
         F.count(F.lit(1)).alias("n_lines"),

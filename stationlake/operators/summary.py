@@ -26,7 +26,7 @@ from stationlake.schema import DEC_SQL, SUMMARY_COLUMNS, TRIPLE_MEASURES
 # Fewest records a day needs to enter the summary is one more than this.
 MIN_RECORDS_EXCLUSIVE = 3
 
-_MEAN_MEASURES = TRIPLE_MEASURES + ["wind_direction", "sky_condition"]
+MEAN_MEASURES = TRIPLE_MEASURES + ["wind_direction", "sky_condition"]
 
 
 def with_date(hourly: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def with_date(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("date", observation_date("year", "month", "day"))
 
 
-def _partial_aggregates() -> list[Column]:
+def partial_aggregates() -> list[Column]:
     aggs = [F.count("hour").alias("n_records"), F.count(F.lit(1)).alias("n_rows")]
-    for m in _MEAN_MEASURES:
+    for m in MEAN_MEASURES:
         aggs += [F.sum(m).alias(f"{m}__sum"), F.count(m).alias(f"{m}__n")]
     for m in TRIPLE_MEASURES:
         aggs += [F.min(m).alias(f"{m}__min"), F.max(m).alias(f"{m}__max")]
@@ -80,12 +80,17 @@ def station_days(hourly: DataFrame) -> DataFrame:
 
     Nothing is filtered: thin days are still here.
     """
-    return with_date(hourly).groupBy("station_id", "date").agg(*_partial_aggregates())
+    return with_date(hourly).groupBy("station_id", "date").agg(*partial_aggregates())
 
 
-def summarise_days(days: DataFrame) -> DataFrame:
-    """The 23 summary columns of station-day groups that pass the coverage filter."""
-    return days.where(F.col("n_records") > MIN_RECORDS_EXCLUSIVE).select(*_final_columns())
+def summarise_days(days: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The 23 summary columns of station-day groups that pass the coverage filter.
+
+    ``keep`` names extra grouping columns to carry in front of the summary.
+    """
+    return days.where(F.col("n_records") > MIN_RECORDS_EXCLUSIVE).select(
+        *keep, *_final_columns()
+    )
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def summary_sql(source: str) -> str:
         "ELSE make_date(year, month, day) END AS date",
         "count(hour) AS n_records",
     ]
-    for m in _MEAN_MEASURES:
+    for m in MEAN_MEASURES:
         partial += [f"sum({m}) AS {m}__sum", f"count({m}) AS {m}__n"]
     for m in TRIPLE_MEASURES:
         partial += [f"min({m}) AS {m}__min", f"max({m}) AS {m}__max"]
