@@ -97,3 +97,97 @@ def version_line_stats(versions: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad"),
         F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
     )
+
+
+# --- The same rules in DuckDB SQL, used to cross-check the Spark plans ------------
+
+
+def tokenized_sql(source: str) -> str:
+    """DuckDB: the rows of ``source`` (with a ``line``) plus trimmed text, tokens and ``ok``."""
+    return f"""
+SELECT *,
+       CASE WHEN t = '' THEN 0 ELSE len(toks) END AS n_tokens,
+       (CASE WHEN t = '' THEN 0 ELSE len(toks) END) = 12
+         AND regexp_full_match(t, '-?[0-9]+(\\s+-?[0-9]+){{11}}')
+         AND list_bool_and(list_transform(toks, lambda x: TRY_CAST(x AS INTEGER) IS NOT NULL)) AS ok
+FROM (
+  SELECT *, regexp_split_to_array(t, '\\s+') AS toks
+  FROM (SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM ({source}) AS src) AS trimmed
+) AS split_lines
+"""
+
+
+def _sql_value(i: int, guard: str) -> str:
+    return f"CASE WHEN {guard} THEN (CASE WHEN toks[{i + 1}] = '-9999' THEN NULL ELSE CAST(toks[{i + 1}] AS INTEGER) END) END"
+
+
+def typed_rows_sql(source: str, keep: str, strict: bool = True) -> str:
+    """DuckDB: typed hourly fields of each line of ``source``.
+
+    Strict: a line that does not parse raises. Otherwise its fields are NULL.
+    """
+    from stationlake.schema import LINE_FIELDS
+
+    guard = "(CASE WHEN ok THEN true ELSE error('malformed line') END)" if strict else "ok"
+    fields = ",\n       ".join(f"{_sql_value(i, guard)} AS {n}" for i, n in enumerate(LINE_FIELDS))
+    return f"SELECT {keep},\n       {fields}\nFROM ({tokenized_sql(source)}) AS tok"
+
+
+def _current_lines_sql(columns: str) -> str:
+    from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
+
+    return f"""
+SELECT {columns}, l.line
+FROM obs_lines AS l JOIN ({CURRENT_STATION_FILES_SQL}) AS f ON l.version_id = f.version_id
+"""
+
+
+# Raw lines of every current station file with station, folder year and key.
+EXTRACT_LINES_SQL = _current_lines_sql("f.station_id, f.year, f.object_key")
+
+# Typed hourly rows of every current station file; a bad line fails it.
+STAGE_HOURLY_SQL = typed_rows_sql(
+    _current_lines_sql("f.station_id, f.version_id"), "station_id"
+)
+
+# Lines, malformed lines and distinct observed days of every listed version.
+VERSION_STATS_SQL = f"""
+SELECT v.version_id, v.object_key, v.last_modified,
+       coalesce(s.n_lines, 0) AS n_lines, coalesce(s.n_bad, 0) AS n_bad, coalesce(s.n_days, 0) AS n_days
+FROM (SELECT DISTINCT version_id, object_key, last_modified FROM file_versions) AS v
+LEFT JOIN (
+  SELECT version_id, count(*) AS n_lines, count(*) FILTER (WHERE NOT ok) AS n_bad,
+         count(DISTINCT CASE WHEN year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+                             THEN (year, month, day) END) AS n_days
+  FROM ({typed_rows_sql("SELECT version_id, line FROM obs_lines", "version_id, ok", strict=False)}) AS p
+  GROUP BY version_id
+) AS s ON s.version_id = v.version_id
+"""
+
+# Every failing line of every station-file version, with the first reason.
+MALFORMED_LINES_SQL = f"""
+SELECT version_id, object_key, line, reason
+FROM (
+  SELECT *, CASE
+      WHEN n_tokens <> 12 THEN 'field_count'
+      WHEN NOT regexp_full_match(t, '-?[0-9]+(\\s+-?[0-9]+){{11}}') THEN 'not_integer'
+      WHEN NOT ok THEN 'out_of_range'
+      WHEN toks[1] <> '-9999' AND toks[2] <> '-9999' AND toks[3] <> '-9999'
+           AND NOT (CASE WHEN CAST(toks[1] AS INTEGER) BETWEEN 1 AND 9999 AND CAST(toks[2] AS INTEGER) BETWEEN 1 AND 12
+                         THEN CAST(toks[3] AS INTEGER) BETWEEN 1 AND
+                              day(last_day(make_date(CAST(toks[1] AS INTEGER), CAST(toks[2] AS INTEGER), 1)))
+                         ELSE false END)
+        THEN 'bad_date'
+    END AS reason
+  FROM ({tokenized_sql('''
+    SELECT l.version_id, v.object_key, l.line
+    FROM obs_lines AS l
+    JOIN (SELECT DISTINCT version_id, object_key FROM file_versions
+          WHERE len(string_split(object_key, '/')) = 4
+            AND regexp_full_match(string_split(object_key, '/')[3], '[0-9]{4}')
+            AND suffix(string_split(object_key, '/')[4], '-' || string_split(object_key, '/')[3] || '.gz')
+            AND length(string_split(object_key, '/')[4]) > 8) AS v
+      ON l.version_id = v.version_id''')}) AS tok
+) AS r
+WHERE reason IS NOT NULL
+"""

@@ -191,3 +191,76 @@ def skipped_objects(listing: DataFrame) -> DataFrame:
         .otherwise(F.lit("name"))
     )
     return manifest.select("object_key", "last_modified", "size_bytes", reason.alias("reason"))
+
+
+# --- The same rules in DuckDB SQL, used to cross-check the Spark plans ------------
+
+# Every object's current version (repeated listing rows count once) with the
+# parts of its key; keys without four segments are left out.
+FILE_MANIFEST_SQL = """
+SELECT object_key, version_id, last_modified, size_bytes,
+       CASE WHEN year_ok THEN CAST(seg[3] AS INTEGER) END AS folder_year,
+       seg[4] AS file_name,
+       station AS is_station_file,
+       CASE WHEN station THEN left(seg[4], length(seg[4]) - 8) END AS station_id
+FROM (
+  SELECT *, year_ok AND suffix(seg[4], '-' || seg[3] || '.gz') AND length(seg[4]) > 8 AS station
+  FROM (
+    SELECT *, regexp_full_match(seg[3], '[0-9]{4}') AS year_ok
+    FROM (
+      SELECT *, string_split(object_key, '/') AS seg
+      FROM (SELECT DISTINCT version_id, object_key, last_modified, size_bytes FROM file_versions) AS listed
+      QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) = 1
+    ) AS newest
+    WHERE len(seg) = 4
+  ) AS y
+) AS s
+"""
+
+# Current versions of station files, with the folder year as ``year``.
+CURRENT_STATION_FILES_SQL = f"""
+SELECT object_key, version_id, last_modified, size_bytes, station_id, folder_year AS year
+FROM ({FILE_MANIFEST_SQL}) AS manifest
+WHERE is_station_file
+"""
+
+# The bucket at 2024-10-13 00:00 UTC: each object's newest version by then.
+SNAPSHOT_AS_OF_SQL = """
+SELECT object_key, version_id, last_modified, size_bytes
+FROM (SELECT DISTINCT * FROM file_versions WHERE last_modified <= TIMESTAMPTZ '2024-10-13 00:00:00+00') AS seen
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) = 1
+"""
+
+# Station files of 2024 whose current version changed after 2024-10-14 00:01 UTC.
+CHANGED_FILES_SQL = f"""
+SELECT object_key, station_id, version_id, last_modified
+FROM ({CURRENT_STATION_FILES_SQL}) AS f
+WHERE year = 2024 AND last_modified > TIMESTAMPTZ '2024-10-14 00:01:00+00'
+"""
+
+# Station files found and changed per year folder, and their size in MB.
+MANIFEST_STATS_SQL = f"""
+SELECT year, count(*) AS n_files,
+       count(*) FILTER (WHERE last_modified > TIMESTAMPTZ '2024-10-14 00:01:00+00') AS n_changed,
+       CAST(CAST((sum(size_bytes) * 200 + 1048576) // (2 * 1048576) AS DECIMAL(38,0))
+            * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2)) AS size_mb
+FROM ({CURRENT_STATION_FILES_SQL}) AS f
+GROUP BY year
+"""
+
+# Objects that are not station files, with the reason they are skipped.
+SKIPPED_OBJECTS_SQL = f"""
+SELECT object_key, last_modified, size_bytes,
+       CASE WHEN file_name = '' THEN 'folder'
+            WHEN NOT suffix(file_name, '.gz') THEN 'extension'
+            ELSE 'name' END AS reason
+FROM ({FILE_MANIFEST_SQL}) AS manifest
+WHERE NOT is_station_file
+"""
+
+# Station files with the station ID and year in their names.
+STATION_FILES_SQL = f"""
+SELECT object_key, station_id, folder_year AS year
+FROM ({FILE_MANIFEST_SQL}) AS manifest
+WHERE is_station_file
+"""

@@ -23,7 +23,9 @@ from stationlake.operators.checks import violations
 from stationlake.operators.compare import key_conflicts, untouched_rows
 from stationlake.operators.lines import lines_of, malformed, version_line_stats
 from stationlake.operators.partials import version_partials
-from stationlake.operators.summary import daily_summary as summarise, thin_days as thin
+from stationlake.operators.summary import DAILY_SUMMARY_SQL
+from stationlake.operators.summary import daily_summary as summarise
+from stationlake.operators.summary import thin_days as thin
 from stationlake.plans import jobs
 from stationlake.schema import SUMMARY_COLUMNS
 from stationlake.session import configure, scratch_path
@@ -405,3 +407,65 @@ def refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return table.read()
+
+
+# --- Reports over the folder in DuckDB SQL, used to cross-check the Spark plans -----
+
+# Table-rule violations of the staged rows' summary.
+VALIDATE_SUMMARY_SQL = f"""
+WITH b AS ({DAILY_SUMMARY_SQL})
+SELECT 'station_id_length' AS rule, station_id, date FROM b WHERE length(station_id) NOT BETWEEN 12 AND 14
+UNION ALL
+SELECT 'null_key', station_id, date FROM b WHERE station_id IS NULL OR date IS NULL
+UNION ALL
+SELECT 'duplicate_key', station_id, date FROM b GROUP BY station_id, date HAVING count(*) > 1
+"""
+
+# Staged rows' summary rows whose key is already stored.
+KEY_CONFLICTS_SQL = f"""
+SELECT b.* FROM ({DAILY_SUMMARY_SQL}) AS b
+WHERE EXISTS (SELECT 1 FROM daily_weather AS d WHERE d.station_id = b.station_id AND d.date = b.date)
+"""
+
+# Stored rows an upsert of the staged rows' summary leaves alone.
+UNTOUCHED_ROWS_SQL = f"""
+SELECT d.* FROM daily_weather AS d
+WHERE NOT EXISTS (SELECT 1 FROM ({DAILY_SUMMARY_SQL}) AS b WHERE b.station_id = d.station_id AND b.date = d.date)
+"""
+
+# The stored table after upserting the staged rows' summary.
+UPSERT_SUMMARY_SQL = f"{UNTOUCHED_ROWS_SQL} UNION ALL {DAILY_SUMMARY_SQL}"
+
+# One station's stored days in 2023.
+READ_STATION_RANGE_SQL = """
+SELECT * FROM daily_weather
+WHERE station_id = '990441-99999' AND date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+"""
+
+# Station hours reported more than once in the staged rows.
+DUPLICATE_READINGS_SQL = """
+SELECT station_id, year, month, day, hour, sum(n) AS n_rows, count(*) AS n_distinct
+FROM (SELECT *, count(*) AS n FROM hourly_obs WHERE hour IS NOT NULL GROUP BY ALL) AS r
+GROUP BY station_id, year, month, day, hour
+HAVING sum(n) > 1
+"""
+
+# Share of missing readings per station and reading in the staged rows.
+MISSING_VALUE_RATES_SQL = """
+SELECT station_id, measure, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_missing,
+       count(*) FILTER (WHERE missing) / count(*) AS missing_share
+FROM (
+  SELECT station_id, unnest([
+      {'measure': 'air_temperature', 'missing': air_temperature IS NULL},
+      {'measure': 'dew_point', 'missing': dew_point IS NULL},
+      {'measure': 'sea_lvl_pressure', 'missing': sea_lvl_pressure IS NULL},
+      {'measure': 'wind_direction', 'missing': wind_direction IS NULL},
+      {'measure': 'wind_speed', 'missing': wind_speed IS NULL},
+      {'measure': 'sky_condition', 'missing': sky_condition IS NULL},
+      {'measure': 'one_hour_precipitation', 'missing': one_hour_precipitation IS NULL},
+      {'measure': 'six_hour_precipitation', 'missing': six_hour_precipitation IS NULL}
+  ], recursive := true)
+  FROM hourly_obs
+) AS m
+GROUP BY station_id, measure
+"""

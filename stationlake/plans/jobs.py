@@ -23,7 +23,8 @@ from stationlake.functions.dates import utc
 from stationlake.operators import manifest as mf
 from stationlake.operators.compare import diff_summaries
 from stationlake.operators.joins import bounded_broadcast
-from stationlake.operators.lines import hourly_rows, lines_of
+from stationlake.operators.lines import hourly_rows, lines_of, typed_rows_sql
+from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
 from stationlake.operators.partials import (
     day_totals,
     require_parsable,
@@ -31,6 +32,7 @@ from stationlake.operators.partials import (
     unparsable,
     version_partials,
 )
+from stationlake.operators.summary import summary_sql
 from stationlake.schema import KEY, SUMMARY_COLUMNS
 from stationlake.sinks.run_log import RunLog
 from stationlake.sinks.scratch import materialize, remove
@@ -341,3 +343,130 @@ def reconcile_summary(listing: DataFrame, lines: DataFrame, stored: DataFrame) -
         .when(F.col("differs"), F.lit("different"))
     )
     return diff.select("station_id", "date", status.alias("status")).where(F.col("status").isNotNull())
+
+
+# --- The same jobs in DuckDB SQL, used to cross-check the Spark plans -------------
+# Standard run: 2024-10-15 00:01 UTC, 24-hour look-back.
+
+_CUTOFF_SQL = "TIMESTAMPTZ '2024-10-14 00:01:00+00'"
+
+
+def _summary_of_files_sql(files_sql: str) -> str:
+    lines = f"""
+SELECT f.station_id, l.line FROM obs_lines AS l JOIN ({files_sql}) AS f ON l.version_id = f.version_id
+"""
+    return summary_sql(f"({typed_rows_sql(lines, 'station_id')}) AS hourly")
+
+
+def _changed_sql(years: str) -> str:
+    return f"""
+SELECT * FROM ({CURRENT_STATION_FILES_SQL}) AS cf
+WHERE year IN ({years}) AND last_modified > {_CUTOFF_SQL}
+"""
+
+
+def _upserted_sql(batch_sql: str) -> str:
+    return f"""
+WITH batch AS ({batch_sql})
+SELECT d.* FROM daily_weather AS d
+WHERE NOT EXISTS (SELECT 1 FROM batch AS b WHERE b.station_id = d.station_id AND b.date = d.date)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+# New summaries of the standard daily run (2024 folder).
+REFRESH_BATCH_SQL = _summary_of_files_sql(_changed_sql("2024"))
+
+# The stored table after the standard daily run.
+REFRESH_SQL = _upserted_sql(REFRESH_BATCH_SQL)
+
+# The stored table after the daily run over every year folder.
+REFRESH_ALL_YEARS_SQL = _upserted_sql(
+    _summary_of_files_sql(_changed_sql("2020, 2021, 2022, 2023, 2024"))
+)
+
+# Summary partitions the standard daily run rewrites.
+AFFECTED_YEARS_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows FROM ({REFRESH_BATCH_SQL}) AS b GROUP BY 1
+"""
+
+# A backfill of every year folder into an empty table.
+BACKFILL_SQL = _summary_of_files_sql(
+    f"SELECT * FROM ({CURRENT_STATION_FILES_SQL}) AS cf WHERE year BETWEEN 2020 AND 2024"
+)
+
+# Stored rows of stations with a changed file, dated in that file's folder year.
+_AFFECTED_STORED_SQL = f"""
+SELECT d.*, c.version_id AS file_version
+FROM daily_weather AS d JOIN ({_changed_sql("2024")}) AS c
+  ON d.station_id = c.station_id AND year(d.date) = c.year
+"""
+
+_SAME_ROW_SQL = " AND ".join(
+    f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in SUMMARY_COLUMNS if c not in KEY
+)
+
+# What the standard daily run does to each affected key.
+REFRESH_CHANGES_SQL = f"""
+WITH n AS ({REFRESH_BATCH_SQL}),
+o AS (
+  SELECT DISTINCT d.* FROM daily_weather AS d
+  WHERE EXISTS (SELECT 1 FROM n WHERE n.station_id = d.station_id AND n.date = d.date)
+     OR EXISTS (SELECT 1 FROM ({_AFFECTED_STORED_SQL}) AS a WHERE a.station_id = d.station_id AND a.date = d.date)
+)
+SELECT coalesce(o.station_id, n.station_id) AS station_id, coalesce(o.date, n.date) AS date,
+       CASE WHEN o.station_id IS NULL THEN 'insert'
+            WHEN n.station_id IS NULL THEN 'stale'
+            WHEN {_SAME_ROW_SQL} THEN 'same'
+            ELSE 'update' END AS action
+FROM o FULL OUTER JOIN n ON o.station_id = n.station_id AND o.date = n.date
+"""
+
+# Stored days the standard daily run keeps although their changed file dropped them.
+STALE_ROWS_SQL = f"""
+WITH n AS ({REFRESH_BATCH_SQL}),
+counts AS (
+  SELECT f.version_id, make_date(h.year, h.month, h.day) AS date, count(h.hour) AS n_now
+  FROM ({typed_rows_sql(f"SELECT f.version_id, l.line FROM obs_lines AS l JOIN ({_changed_sql('2024')}) AS f ON l.version_id = f.version_id", 'version_id')}) AS h
+  JOIN ({_changed_sql('2024')}) AS f ON f.version_id = h.version_id
+  WHERE h.year IS NOT NULL AND h.month IS NOT NULL AND h.day IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT {", ".join("a." + c for c in SUMMARY_COLUMNS)}, coalesce(counts.n_now, 0) AS n_now
+FROM ({_AFFECTED_STORED_SQL}) AS a
+LEFT JOIN counts ON counts.version_id = a.file_version AND counts.date = a.date
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.station_id = a.station_id AND n.date = a.date)
+"""
+
+# Disagreements between the stored summary and a rebuild of every current file.
+RECONCILE_SUMMARY_SQL = f"""
+WITH n AS ({_summary_of_files_sql(CURRENT_STATION_FILES_SQL)}),
+o AS (SELECT * FROM daily_weather)
+SELECT station_id, date, status FROM (
+  SELECT coalesce(o.station_id, n.station_id) AS station_id, coalesce(o.date, n.date) AS date,
+         CASE WHEN n.station_id IS NULL THEN 'only_stored'
+              WHEN o.station_id IS NULL THEN 'only_rebuilt'
+              WHEN {_SAME_ROW_SQL} THEN NULL
+              ELSE 'different' END AS status
+  FROM o FULL OUTER JOIN n ON o.station_id = n.station_id AND o.date IS NOT DISTINCT FROM n.date
+) AS d WHERE status IS NOT NULL
+"""
+
+# Every year's summary as the bucket stood at 2024-10-13 00:00 UTC.
+REBUILD_AS_OF_SQL = _summary_of_files_sql(f"""
+SELECT version_id, station_id FROM (
+  SELECT DISTINCT v.version_id, v.object_key, v.last_modified,
+         left(string_split(v.object_key, '/')[4], length(string_split(v.object_key, '/')[4]) - 8) AS station_id
+  FROM file_versions AS v
+  WHERE v.last_modified <= TIMESTAMPTZ '2024-10-13 00:00:00+00'
+    AND len(string_split(v.object_key, '/')) = 4
+    AND regexp_full_match(string_split(v.object_key, '/')[3], '[0-9]{{4}}')
+    AND suffix(string_split(v.object_key, '/')[4], '-' || string_split(v.object_key, '/')[3] || '.gz')
+    AND length(string_split(v.object_key, '/')[4]) > 8
+    AND NOT EXISTS (
+      SELECT 1 FROM ({typed_rows_sql('SELECT version_id, line FROM obs_lines', 'version_id, ok', strict=False)}) AS p
+      WHERE p.version_id = v.version_id AND NOT p.ok)
+) AS clean
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) = 1
+""")
