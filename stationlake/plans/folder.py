@@ -433,8 +433,11 @@ SELECT d.* FROM daily_weather AS d
 WHERE NOT EXISTS (SELECT 1 FROM ({DAILY_SUMMARY_SQL}) AS b WHERE b.station_id = d.station_id AND b.date = d.date)
 """
 
-# The stored table after upserting the staged rows' summary.
-UPSERT_SUMMARY_SQL = f"{UNTOUCHED_ROWS_SQL} UNION ALL {DAILY_SUMMARY_SQL}"
+# The stored table after upserting the staged rows' summary; fails on a rule violation.
+UPSERT_SUMMARY_SQL = f"{UNTOUCHED_ROWS_SQL} UNION ALL {jobs.checked_batch_sql(DAILY_SUMMARY_SQL)}"
+
+# The staged rows' summary stored as a new table; fails on a rule violation.
+SUMMARY_TABLE_SQL = jobs.checked_batch_sql(DAILY_SUMMARY_SQL)
 
 # One station's stored days in 2023.
 READ_STATION_RANGE_SQL = """

@@ -365,9 +365,20 @@ WHERE year IN ({years}) AND last_modified > {_CUTOFF_SQL}
 """
 
 
+def checked_batch_sql(batch_sql: str) -> str:
+    """DuckDB: the batch, raising when a row breaks the table rules."""
+    return f"""
+SELECT b.* FROM ({batch_sql}) AS b
+WHERE CASE WHEN (SELECT count(*) FROM ({batch_sql}) AS v
+                 WHERE v.station_id IS NULL OR v.date IS NULL
+                    OR length(v.station_id) NOT BETWEEN 12 AND 14) > 0
+           THEN error('summary batch breaks the table rules') ELSE true END
+"""
+
+
 def _upserted_sql(batch_sql: str) -> str:
     return f"""
-WITH batch AS ({batch_sql})
+WITH batch AS ({checked_batch_sql(batch_sql)})
 SELECT d.* FROM daily_weather AS d
 WHERE NOT EXISTS (SELECT 1 FROM batch AS b WHERE b.station_id = d.station_id AND b.date = d.date)
 UNION ALL
@@ -392,8 +403,10 @@ SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows FROM ({REFRESH_BA
 """
 
 # A backfill of every year folder into an empty table.
-BACKFILL_SQL = _summary_of_files_sql(
-    f"SELECT * FROM ({CURRENT_STATION_FILES_SQL}) AS cf WHERE year BETWEEN 2020 AND 2024"
+BACKFILL_SQL = checked_batch_sql(
+    _summary_of_files_sql(
+        f"SELECT * FROM ({CURRENT_STATION_FILES_SQL}) AS cf WHERE year BETWEEN 2020 AND 2024"
+    )
 )
 
 # Stored rows of stations with a changed file, dated in that file's folder year.
