@@ -12,25 +12,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def is_real_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """True when the three parts form a Gregorian date in years 1 to 9999.
 
-    Pure arithmetic, so it never raises; NULL when a part is NULL.
+    Never raises; false when a part is missing. Each part appears once or
+    twice in the expression, so it stays small wherever the optimizer
+    copies it.
     """
     y, m, d = _col(year), _col(month), _col(day)
-    return F.when(
-        y.between(1, 9999) & m.between(1, 12),
-        d.between(F.lit(1), _days_in_month(y, m)),
-    ).otherwise(F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), F.lit(False)))
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero)
+    return y.between(1, 9999) & midnight.isNotNull()
 
 
 def observation_date(year: str | Column, month: str | Column, day: str | Column) -> Column:

@@ -27,12 +27,11 @@ N_FIELDS = len(LINE_FIELDS)
 TRIMMED = "_line_trimmed"
 TOKENS = "_line_tokens"
 
-# Java regular expressions: surrounding whitespace, a run of whitespace, and
-# a whole line of twelve integer tokens.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Java regular expressions: a run of whitespace, and a whole line of twelve
+# integer tokens separated by single spaces.
 _SPACE_RUN = r"\s+"
 _INT_TOKEN = r"-?[0-9]+"
-_TWELVE_INTS = rf"^{_INT_TOKEN}(\s+{_INT_TOKEN}){{{N_FIELDS - 1}}}$"
+_TWELVE_INTS = rf"^{_INT_TOKEN}( {_INT_TOKEN}){{{N_FIELDS - 1}}}$"
 # A run of ten or more significant digits: the only tokens that can leave the
 # signed 32-bit range, so only lines holding one get the exact range check.
 _TEN_DIGITS = r"[1-9][0-9]{9}"
@@ -45,9 +44,14 @@ REASON_BAD_DATE = "bad_date"
 
 
 def tokenize(df: DataFrame, line: str = "line") -> DataFrame:
-    """Adds the trimmed line and its whitespace-separated tokens as helper columns."""
-    trimmed = F.regexp_replace(F.col(line), _EDGE_SPACE, "")
-    return df.withColumn(TRIMMED, trimmed).withColumn(TOKENS, F.split(F.col(TRIMMED), _SPACE_RUN))
+    """Adds the trimmed line and its whitespace-separated tokens as helper columns.
+
+    Every run of whitespace becomes one space (a compiled, cached pattern),
+    the ends are trimmed, and the split is on a single space, which needs no
+    regular expression per row.
+    """
+    spaced = F.btrim(F.regexp_replace(F.col(line), _SPACE_RUN, " "), F.lit(" "))
+    return df.withColumn(TRIMMED, spaced).withColumn(TOKENS, F.split(F.col(TRIMMED), " "))
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:

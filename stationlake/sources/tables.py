@@ -28,8 +28,25 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's cores when its scan has fewer splits.
+
+    Parsing lines is CPU-bound and runs in the scan stage, so a small table
+    stored in a few row groups would keep most cores idle. A large table
+    already scans as many splits and is returned untouched, so this never
+    adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, LINES_TABLE)).select("version_id", "line")
+    return spread_if_narrow(
+        spark.read.parquet(table_path(folder, LINES_TABLE)).select("version_id", "line")
+    )
 
 
 def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
