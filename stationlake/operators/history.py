@@ -124,3 +124,121 @@ def revised_days(versions: DataFrame, partials: DataFrame, current: DataFrame) -
     return diff.select(*keyed, change.alias("change")).where(F.col("change").isNotNull())
 
 
+
+
+# --- The same reports in DuckDB SQL, used to cross-check the Spark plans ----------
+
+
+def versions_health_sql() -> str:
+    from stationlake.operators.lines import MALFORMED_LINES_SQL
+    from stationlake.operators.manifest import STATION_VERSIONS_SQL
+
+    return f"""
+SELECT v.*, coalesce(b.n_bad, 0) AS n_bad
+FROM ({STATION_VERSIONS_SQL}) AS v
+LEFT JOIN (SELECT version_id, count(*) AS n_bad FROM ({MALFORMED_LINES_SQL}) AS m GROUP BY version_id) AS b
+  ON b.version_id = v.version_id
+"""
+
+
+def _damaged_sql() -> str:
+    from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
+
+    return f"""
+WITH h AS ({versions_health_sql()})
+SELECT d.version_id, d.object_key, d.last_modified, d.n_bad,
+       (SELECT c.version_id FROM h AS c
+        WHERE c.object_key = d.object_key AND c.n_bad = 0
+          AND (c.last_modified > d.last_modified
+               OR (c.last_modified = d.last_modified AND c.version_id > d.version_id))
+        ORDER BY c.last_modified, c.version_id LIMIT 1) AS replaced_by,
+       d.version_id IN (SELECT version_id FROM ({CURRENT_STATION_FILES_SQL}) AS cf) AS is_current
+FROM h AS d
+WHERE d.n_bad > 0
+"""
+
+
+def _late_days_sql() -> str:
+    from stationlake.operators.lines import typed_rows_sql
+
+    return f"""
+WITH h AS ({versions_health_sql()}),
+clean AS (
+  SELECT version_id, object_key,
+         lag(version_id) OVER (PARTITION BY object_key ORDER BY last_modified, version_id) AS prev
+  FROM h WHERE n_bad = 0
+),
+days AS (
+  SELECT version_id, make_date(year, month, day) AS date, count(*) AS n_lines
+  FROM ({typed_rows_sql(
+      "SELECT l.version_id, l.line FROM obs_lines AS l WHERE l.version_id IN (SELECT version_id FROM clean)",
+      "version_id", strict=False)}) AS t
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+  GROUP BY 1, 2
+),
+last AS (SELECT version_id, max(date) AS last_date FROM days GROUP BY 1)
+SELECT c.object_key, c.version_id, d.date, d.n_lines
+FROM clean AS c
+JOIN days AS d ON d.version_id = c.version_id
+JOIN last AS l ON l.version_id = c.prev
+WHERE d.date <= l.last_date
+  AND NOT EXISTS (SELECT 1 FROM days AS p WHERE p.version_id = c.prev AND p.date = d.date)
+"""
+
+
+# Damaged station-file versions and the clean version that replaced each.
+DAMAGED_VERSIONS_SQL = _damaged_sql()
+
+# Days first delivered by a later clean version of a station file.
+LATE_DAYS_SQL = _late_days_sql()
+
+
+def _revised_days_sql() -> str:
+    from stationlake.operators.lines import typed_rows_sql
+    from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
+    from stationlake.operators.summary import summary_sql
+    from stationlake.schema import KEY, SUMMARY_COLUMNS
+
+    same = " AND ".join(
+        f"n.{c} IS NOT DISTINCT FROM b.{c}" for c in SUMMARY_COLUMNS if c not in KEY
+    )
+    lines = """
+SELECT l.version_id, w.station_id, l.line
+FROM obs_lines AS l JOIN wanted AS w ON l.version_id = w.version_id
+"""
+    per_version = summary_sql(f"({typed_rows_sql(lines, 'version_id, station_id')}) AS t", ("version_id",))
+    return f"""
+WITH h AS ({versions_health_sql()}),
+pairs AS (
+  SELECT * FROM (
+    SELECT c.object_key, c.station_id, c.version_id AS cur_id,
+           (SELECT p.version_id FROM h AS p
+            WHERE p.object_key = c.object_key AND p.n_bad = 0
+              AND (p.last_modified < c.last_modified
+                   OR (p.last_modified = c.last_modified AND p.version_id < c.version_id))
+            ORDER BY p.last_modified DESC, p.version_id DESC LIMIT 1) AS prev_id
+    FROM ({CURRENT_STATION_FILES_SQL}) AS c
+  ) AS x WHERE prev_id IS NOT NULL
+),
+wanted AS (
+  SELECT cur_id AS version_id, station_id FROM pairs
+  UNION SELECT prev_id, station_id FROM pairs
+),
+per AS ({per_version}),
+n AS (SELECT pairs.object_key, per.* FROM per JOIN pairs ON per.version_id = pairs.cur_id),
+b AS (SELECT pairs.object_key, per.* FROM per JOIN pairs ON per.version_id = pairs.prev_id)
+SELECT * FROM (
+  SELECT coalesce(n.object_key, b.object_key) AS object_key,
+         coalesce(n.station_id, b.station_id) AS station_id,
+         coalesce(n.date, b.date) AS date,
+         CASE WHEN b.station_id IS NULL THEN 'added'
+              WHEN n.station_id IS NULL THEN 'removed'
+              WHEN NOT ({same}) THEN 'changed' END AS change
+  FROM n FULL OUTER JOIN b
+    ON n.object_key = b.object_key AND n.station_id = b.station_id AND n.date IS NOT DISTINCT FROM b.date
+) AS d WHERE change IS NOT NULL
+"""
+
+
+# Days whose summary changed between a file's previous clean and current version.
+REVISED_DAYS_SQL = _revised_days_sql()

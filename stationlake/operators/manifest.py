@@ -264,3 +264,15 @@ SELECT object_key, station_id, folder_year AS year
 FROM ({FILE_MANIFEST_SQL}) AS manifest
 WHERE is_station_file
 """
+
+# Every stored version of every station file, each once.
+STATION_VERSIONS_SQL = """
+SELECT DISTINCT version_id, object_key, last_modified,
+       left(string_split(object_key, '/')[4], length(string_split(object_key, '/')[4]) - 8) AS station_id,
+       CAST(string_split(object_key, '/')[3] AS INTEGER) AS year
+FROM file_versions
+WHERE len(string_split(object_key, '/')) = 4
+  AND regexp_full_match(string_split(object_key, '/')[3], '[0-9]{4}')
+  AND suffix(string_split(object_key, '/')[4], '-' || string_split(object_key, '/')[3] || '.gz')
+  AND length(string_split(object_key, '/')[4]) > 8
+"""

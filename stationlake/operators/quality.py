@@ -98,3 +98,66 @@ def station_last_seen(files: DataFrame, partials: DataFrame) -> DataFrame:
     )
 
 
+
+
+# --- The same reports in DuckDB SQL, used to cross-check the Spark plans ----------
+
+
+def _current_typed_sql() -> str:
+    from stationlake.operators.lines import typed_rows_sql
+    from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
+
+    lines = f"""
+SELECT f.station_id, f.version_id, l.line
+FROM obs_lines AS l JOIN ({CURRENT_STATION_FILES_SQL}) AS f ON l.version_id = f.version_id
+"""
+    return typed_rows_sql(lines, "station_id, version_id")
+
+
+def _day_counts_sql() -> str:
+    return f"""
+SELECT station_id, date, count(hour) AS n_records, count(*) AS n_rows, count(DISTINCT version_id) AS n_files
+FROM (
+  SELECT *, CASE WHEN year IS NULL OR month IS NULL OR day IS NULL THEN NULL
+                 ELSE make_date(year, month, day) END AS date
+  FROM ({_current_typed_sql()}) AS h
+) AS d
+GROUP BY station_id, date
+"""
+
+
+# Records per station and day across all current station files.
+STATION_DAY_COUNTS_SQL = _day_counts_sql()
+
+# Days observed and summarised per station and calendar year.
+STATION_YEAR_COVERAGE_SQL = f"""
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS days_observed,
+       count(*) FILTER (WHERE n_records > 3) AS days_summarised
+FROM ({STATION_DAY_COUNTS_SQL}) AS d
+WHERE date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def _last_seen_sql() -> str:
+    from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
+
+    real = (
+        "CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 "
+        "THEN day BETWEEN 1 AND day(last_day(make_date(year, month, 1))) ELSE false END"
+    )
+    return f"""
+SELECT f.station_id, f.n_files, f.last_modified, d.last_date
+FROM (SELECT station_id, count(*) AS n_files, max(last_modified) AS last_modified
+      FROM ({CURRENT_STATION_FILES_SQL}) AS cf GROUP BY station_id) AS f
+LEFT JOIN (
+  SELECT station_id, max(make_date(year, month, day)) AS last_date
+  FROM (SELECT * FROM ({_current_typed_sql()}) AS h
+        WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND {real}) AS r
+  GROUP BY station_id
+) AS d ON d.station_id = f.station_id
+"""
+
+
+# Per station: files, latest change and latest day with a reading.
+STATION_LAST_SEEN_SQL = _last_seen_sql()

@@ -124,12 +124,14 @@ def _sql_triple(m: str) -> list[str]:
     ]
 
 
-def summary_sql(source: str) -> str:
+def summary_sql(source: str, by: tuple[str, ...] = ()) -> str:
     """DuckDB text of the daily summary over a relation of hourly rows.
 
     Used to cross-check the Spark plan; it states the same rules in plain SQL.
+    ``by`` names extra grouping columns that lead the output.
     """
     partial = [
+        *by,
         "station_id",
         "CASE WHEN year IS NULL OR month IS NULL OR day IS NULL THEN NULL "
         "ELSE make_date(year, month, day) END AS date",
@@ -139,7 +141,7 @@ def summary_sql(source: str) -> str:
         partial += [f"sum({m}) AS {m}__sum", f"count({m}) AS {m}__n"]
     for m in TRIPLE_MEASURES:
         partial += [f"min({m}) AS {m}__min", f"max({m}) AS {m}__max"]
-    final = ["station_id", "date", "CAST(n_records AS INTEGER) AS n_records"]
+    final = [*by, "station_id", "date", "CAST(n_records AS INTEGER) AS n_records"]
     for m in ["air_temperature", "dew_point", "sea_lvl_pressure"]:
         final += _sql_triple(m)
     final.append(f"{_sql_mean('wind_direction', 5)} AS wind_direction")
@@ -150,7 +152,8 @@ def summary_sql(source: str) -> str:
     sep = ",\n    "
     return (
         f"SELECT\n    {sep.join(final)}\nFROM (\n  SELECT\n    {sep.join(partial)}\n"
-        f"  FROM {source}\n  GROUP BY 1, 2\n  HAVING count(hour) > 3\n) AS station_days"
+        f"  FROM {source}\n  GROUP BY {', '.join(str(i + 1) for i in range(len(by) + 2))}\n"
+        "  HAVING count(hour) > 3\n) AS station_days"
     )
 
 

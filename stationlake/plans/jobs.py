@@ -483,3 +483,39 @@ SELECT version_id, station_id FROM (
 ) AS clean
 QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) = 1
 """)
+
+
+def _catch_up_sql(run_times: Sequence[str], year: int = 2024) -> str:
+    from stationlake.operators.manifest import STATION_VERSIONS_SQL
+
+    parsable = f"""
+SELECT v.* FROM ({STATION_VERSIONS_SQL}) AS v
+WHERE v.year = {year} AND NOT EXISTS (
+  SELECT 1 FROM ({typed_rows_sql('SELECT version_id, line FROM obs_lines', 'version_id, ok', strict=False)}) AS p
+  WHERE p.version_id = v.version_id AND NOT p.ok)
+"""
+    ctes = [f"parsable AS ({parsable})", "t0 AS (SELECT * FROM daily_weather)"]
+    for i, run in enumerate(run_times, start=1):
+        seen = f"""
+SELECT * FROM parsable WHERE last_modified <= TIMESTAMPTZ '{run}'
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) = 1
+"""
+        fresh = f"SELECT * FROM ({seen}) AS s WHERE last_modified > TIMESTAMPTZ '{run}' - INTERVAL 24 HOURS"
+        batch = checked_batch_sql(_summary_of_files_sql(fresh))
+        ctes.append(f"b{i} AS ({batch})")
+        ctes.append(f"""t{i} AS (
+  SELECT d.* FROM t{i - 1} AS d
+  WHERE NOT EXISTS (SELECT 1 FROM b{i} AS b WHERE b.station_id = d.station_id AND b.date = d.date)
+  UNION ALL SELECT * FROM b{i})""")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM t{len(run_times)}"
+
+
+# The stored table after replaying the daily runs of 2024-10-12 to 2024-10-15 at 00:01 UTC.
+REFRESH_CATCH_UP_SQL = _catch_up_sql(
+    [
+        "2024-10-12 00:01:00+00",
+        "2024-10-13 00:01:00+00",
+        "2024-10-14 00:01:00+00",
+        "2024-10-15 00:01:00+00",
+    ]
+)

@@ -83,3 +83,34 @@ def start_refresh_stream(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def _refresh_stream_sql() -> str:
+    from stationlake.operators.history import versions_health_sql
+    from stationlake.operators.lines import typed_rows_sql
+    from stationlake.operators.summary import summary_sql
+    from stationlake.plans.jobs import checked_batch_sql
+
+    lines = """
+SELECT v.version_id, v.station_id, l.line FROM obs_lines AS l JOIN v ON l.version_id = v.version_id
+"""
+    per_version = summary_sql(f"({typed_rows_sql(lines, 'version_id, station_id')}) AS t", ("version_id",))
+    newest = f"""
+SELECT p.* EXCLUDE (version_id) FROM ({per_version}) AS p JOIN v ON v.version_id = p.version_id
+QUALIFY row_number() OVER (PARTITION BY p.station_id, p.date ORDER BY v.last_modified DESC, v.version_id DESC) = 1
+"""
+    return f"""
+WITH v AS (
+  SELECT * FROM ({versions_health_sql()}) AS h
+  WHERE last_modified > TIMESTAMPTZ '2024-10-14 00:01:00+00' AND n_bad = 0
+),
+batch AS ({checked_batch_sql(newest)})
+SELECT d.* FROM daily_weather AS d
+WHERE NOT EXISTS (SELECT 1 FROM batch AS b WHERE b.station_id = d.station_id AND b.date = d.date)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+# The stored table after streaming every version written since the last run, in DuckDB SQL.
+REFRESH_STREAM_SQL = _refresh_stream_sql()

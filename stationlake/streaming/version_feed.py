@@ -96,3 +96,17 @@ def version_feed(listing: DataFrame) -> DataFrame:
     rows = station_version_rows(listing).dropDuplicates(["version_id"])
     order = Window.partitionBy("object_key").orderBy("last_modified", "version_id")
     return rows.select(*FEED_COLUMNS, F.row_number().over(order).cast("int").alias("seq"))
+
+
+def _feed_sql() -> str:
+    from stationlake.operators.manifest import STATION_VERSIONS_SQL
+
+    return f"""
+SELECT version_id, object_key, station_id, year, last_modified,
+       CAST(row_number() OVER (PARTITION BY object_key ORDER BY last_modified, version_id) AS INTEGER) AS seq
+FROM ({STATION_VERSIONS_SQL}) AS v
+"""
+
+
+# The version feed over the whole listing, in DuckDB SQL.
+VERSION_FEED_SQL = _feed_sql()

@@ -7,8 +7,9 @@ import decimal
 import duckdb
 import pytest
 
-from stationlake.operators import lines, manifest, summary
+from stationlake.operators import history, lines, manifest, quality, summary
 from stationlake.plans import folder, jobs
+from stationlake.streaming import refresh_stream, version_feed
 
 TABLES = ["file_versions", "obs_lines", "hourly_obs", "daily_weather"]
 
@@ -42,6 +43,15 @@ CASES = {
     "read_station_range": (folder.read_station_range, folder.READ_STATION_RANGE_SQL),
     "duplicate_readings": (folder.duplicate_readings, folder.DUPLICATE_READINGS_SQL),
     "missing_value_rates": (folder.missing_value_rates, folder.MISSING_VALUE_RATES_SQL),
+    "station_day_counts": (folder.station_day_counts, quality.STATION_DAY_COUNTS_SQL),
+    "station_year_coverage": (folder.station_year_coverage, quality.STATION_YEAR_COVERAGE_SQL),
+    "station_last_seen": (folder.station_last_seen, quality.STATION_LAST_SEEN_SQL),
+    "damaged_versions": (folder.damaged_versions, history.DAMAGED_VERSIONS_SQL),
+    "late_days": (folder.late_days, history.LATE_DAYS_SQL),
+    "version_feed": (folder.version_feed, version_feed.VERSION_FEED_SQL),
+    "refresh_stream": (folder.refresh_stream, refresh_stream.REFRESH_STREAM_SQL),
+    "revised_days": (folder.revised_days, history.REVISED_DAYS_SQL),
+    "refresh_catch_up": (folder.refresh_catch_up, jobs.REFRESH_CATCH_UP_SQL),
 }
 
 
