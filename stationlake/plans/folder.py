@@ -472,3 +472,14 @@ FROM (
 ) AS m
 GROUP BY station_id, measure
 """
+
+# The stored table after a strict insert of the staged rows' summary; fails on a stored key.
+INSERT_SUMMARY_SQL = f"""
+WITH b AS ({jobs.checked_batch_sql(DAILY_SUMMARY_SQL)})
+SELECT * FROM daily_weather
+UNION ALL
+SELECT * FROM b
+WHERE CASE WHEN EXISTS (SELECT 1 FROM b AS x JOIN daily_weather AS d
+                        ON x.station_id = d.station_id AND x.date = d.date)
+           THEN error('keys already stored') ELSE true END
+"""

@@ -519,3 +519,35 @@ REFRESH_CATCH_UP_SQL = _catch_up_sql(
         "2024-10-15 00:01:00+00",
     ]
 )
+
+
+def _backfill_by_year_sql(years: Sequence[int]) -> str:
+    real = (
+        "CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 "
+        "THEN day BETWEEN 1 AND day(last_day(make_date(year, month, 1))) ELSE false END"
+    )
+    present = "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"
+    ctes = ["t0 AS (SELECT * FROM daily_weather WHERE false)"]
+    for i, year in enumerate(years, start=1):
+        lines = f"""
+SELECT f.station_id, l.line FROM obs_lines AS l
+JOIN ({CURRENT_STATION_FILES_SQL}) AS f ON l.version_id = f.version_id
+WHERE f.year = {year}
+"""
+        ctes.append(f"r{i} AS ({typed_rows_sql(lines, 'station_id, ok', strict=False)})")
+        ctes.append(
+            f"b{i} AS ({summary_sql(f'(SELECT * FROM r{i} WHERE ok AND NOT ({present}) OR ok AND {real}) AS h')})"
+        )
+        failed = f"""(
+  EXISTS (SELECT 1 FROM r{i} WHERE NOT ok)
+  OR EXISTS (SELECT 1 FROM r{i} WHERE ok AND {present} AND NOT ({real}))
+  OR EXISTS (SELECT 1 FROM b{i} WHERE station_id IS NULL OR date IS NULL
+                                   OR length(station_id) NOT BETWEEN 12 AND 14)
+  OR EXISTS (SELECT 1 FROM b{i} AS b JOIN t{i - 1} AS d ON b.station_id = d.station_id AND b.date = d.date)
+)"""
+        ctes.append(f"t{i} AS (SELECT * FROM t{i - 1} UNION ALL SELECT * FROM b{i} WHERE NOT {failed})")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM t{len(years)}"
+
+
+# A new table loaded by one insert-only run per year, 2020 to 2024, in order.
+BACKFILL_BY_YEAR_SQL = _backfill_by_year_sql([2020, 2021, 2022, 2023, 2024])

@@ -52,6 +52,8 @@ CASES = {
     "refresh_stream": (folder.refresh_stream, refresh_stream.REFRESH_STREAM_SQL),
     "revised_days": (folder.revised_days, history.REVISED_DAYS_SQL),
     "refresh_catch_up": (folder.refresh_catch_up, jobs.REFRESH_CATCH_UP_SQL),
+    "backfill_by_year": (folder.backfill_by_year, jobs.BACKFILL_BY_YEAR_SQL),
+    "insert_summary": (folder.insert_summary, folder.INSERT_SUMMARY_SQL),
 }
 
 
