@@ -36,6 +36,15 @@ _TWELVE_INTS = rf"^{_INT_TOKEN}( {_INT_TOKEN}){{{N_FIELDS - 1}}}$"
 # signed 32-bit range, so only lines holding one get the exact range check.
 _TEN_DIGITS = r"[1-9][0-9]{9}"
 
+# A line that is plainly good: twelve integers of at most nine digits, a year
+# from 1 to 9999, a month from 1 to 12 and a day from 1 to 28. Such a line
+# always parses and always forms a real date, so only lines that do not
+# match need the exact checks.
+_PLAIN_GOOD = (
+    r"^\s*0*[1-9][0-9]{0,3}\s+0*([1-9]|1[0-2])\s+0*([1-9]|1[0-9]|2[0-8])"
+    r"(\s+-?[0-9]{1,9}){9}\s*$"
+)
+
 # Reasons a line cannot be loaded, in the order they are tested.
 REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
@@ -54,6 +63,11 @@ def tokenize(df: DataFrame, line: str = "line") -> DataFrame:
     return df.withColumn(TRIMMED, spaced).withColumn(TOKENS, F.split(F.col(TRIMMED), " "))
 
 
+def plainly_good(line: str = "line") -> Column:
+    """True for a raw line that certainly loads (see ``_PLAIN_GOOD``); one regex."""
+    return F.col(line).rlike(_PLAIN_GOOD)
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(TRIMMED, TOKENS)
 

@@ -59,8 +59,11 @@ def malformed(tagged_lines: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with the first reason that applies.
 
     Reasons: ``field_count``, ``not_integer``, ``out_of_range``, ``bad_date``.
+    A single regular expression first sets aside the plainly good lines, so
+    the exact checks run only on the few others.
     """
-    parsed = parse.with_parse_failure(parse.tokenize(tagged_lines), "_parse")
+    suspects = tagged_lines.where(~parse.plainly_good("line"))
+    parsed = parse.with_parse_failure(parse.tokenize(suspects), "_parse")
     return parse.drop_helpers(
         parsed.withColumn("reason", parse.load_failure("_parse")).drop("_parse")
     ).where(F.col("reason").isNotNull())

@@ -83,3 +83,26 @@ def test_tokenize_blank_line_has_no_tokens(spark):
     df = parse.tokenize(spark.createDataFrame([(" \t\r",)], "line string"))
     assert df.select(parse.token_count().alias("n")).first().n == 0
     assert df.select(F.col(parse.TRIMMED)).first()[0] == ""
+
+
+TOKENS = ["0", "7", "-1", "-9999", "-09999", "12", "29", "31", "2024", "0002", "99999",
+          "2147483647", "2147483648", "-2147483648", "0000000000012", "1.5", "abc", "+5", ""]
+
+
+def test_plainly_good_lines_always_load(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    seps = st.sampled_from([" ", "  ", "\t", " \t "])
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(st.tuples(st.lists(st.sampled_from(TOKENS), min_size=10, max_size=13), seps), min_size=200, max_size=200))
+    def check(samples):
+        texts = [sep.join(toks) for toks, sep in samples]
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "version_id bigint, line string")
+        flagged = parse.tokenize(df.withColumn("plain", parse.plainly_good("line")))
+        flagged = parse.with_parse_failure(flagged, "_parse").withColumn("reason", parse.load_failure("_parse"))
+        wrong = flagged.where("plain AND reason IS NOT NULL").select("line", "reason").collect()
+        assert wrong == []
+
+    check()
