@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import lines as parse
-from stationlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from stationlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from stationlake.schema import LINE_FIELDS
 
 
@@ -26,11 +26,22 @@ def lines_of(
 
     ``versions`` needs ``version_id`` and ``columns``; each version must appear
     once. The result has ``version_id``, ``columns`` and ``line``.
+
+    One small job measures the versions: their count decides the broadcast,
+    and their smallest and largest ``version_id`` become a range filter that
+    reaches the Parquet scan, so row groups of other versions (for a daily
+    run, every older file) are skipped rather than read and dropped.
     """
     side = versions.select("version_id", *columns)
-    return lines.join(bounded_broadcast(side, max_broadcast_rows), "version_id", "inner").select(
-        "version_id", *columns, "line"
-    )
+    stats = side.agg(
+        F.count(F.lit(1)).alias("n"), F.min("version_id").alias("lo"), F.max("version_id").alias("hi")
+    ).first()
+    if stats.n == 0:
+        lines = lines.where(F.lit(False))
+    else:
+        lines = lines.where(F.col("version_id").between(stats.lo, stats.hi))
+    joined_side = F.broadcast(side) if stats.n <= max_broadcast_rows else side
+    return lines.join(joined_side, "version_id", "inner").select("version_id", *columns, "line")
 
 
 def hourly_rows(tagged_lines: DataFrame) -> DataFrame:

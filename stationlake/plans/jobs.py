@@ -271,6 +271,17 @@ def _affected_stored(stored: DataFrame, changed: DataFrame) -> DataFrame:
     ).select(*[stored[c] for c in SUMMARY_COLUMNS], files["version_id"].alias("_version_id"))
 
 
+def _within_years(stored: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Stored rows dated in the given years, as a date range the scan can use."""
+    years = sorted(set(years))
+    if not years:
+        return stored.where(F.lit(False))
+    first, last = dt.date(years[0], 1, 1), dt.date(years[-1], 12, 31)
+    return stored.where(
+        F.col("date").between(F.lit(first), F.lit(last)) & F.year("date").isin(years)
+    )
+
+
 def refresh_changes(
     listing: DataFrame,
     lines: DataFrame,
@@ -279,19 +290,33 @@ def refresh_changes(
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
     years: Iterable[int] | None = None,
 ) -> DataFrame:
-    """What a daily run does to each affected key: insert, update, same or stale."""
+    """What a daily run does to each affected key: insert, update, same or stale.
+
+    One full outer join of the stored rows (only the years the run touches)
+    with the new summaries on the key; a broadcast of the changed files
+    marks the stored days their files cover.
+    """
     changed = mf.changed_files(listing, as_of, lookback, years)
-    new = summary_of_files(changed, lines)
-    affected = _affected_stored(stored, changed).drop("_version_id")
-    old = stored.join(new.select(*KEY), KEY, "left_semi").unionByName(affected).dropDuplicates(KEY)
-    diff = diff_summaries(old, new)
+    new, new_path = materialize(summary_of_files(changed, lines), "refresh-changes-batch")
+    touched = {r.y for r in new.select(F.year("date").alias("y")).distinct().collect()}
+    touched |= {r.year for r in changed.select("year").distinct().collect()}
+    diff = diff_summaries(_within_years(stored, touched), new)
+    files = bounded_broadcast(
+        changed.select(F.col("station_id").alias("_station"), F.col("year").alias("_file_year"))
+    )
+    marked = diff.join(
+        files,
+        (diff["station_id"] == files["_station"]) & (F.year(diff["date"]) == files["_file_year"]),
+        "left",
+    )
+    covered = F.col("_file_year").isNotNull()
     action = (
         F.when(~F.col("in_old"), F.lit("insert"))
         .when(~F.col("in_new"), F.lit("stale"))
         .when(F.col("differs"), F.lit("update"))
         .otherwise(F.lit("same"))
     )
-    return diff.select("station_id", "date", action.alias("action"))
+    return marked.where(F.col("in_new") | covered).select("station_id", "date", action.alias("action"))
 
 
 def stale_rows(
