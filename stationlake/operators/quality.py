@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators.partials import day_totals
@@ -100,6 +100,29 @@ def station_last_seen(files: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 
+def station_gaps(stored: DataFrame) -> DataFrame:
+    """Per station and calendar year of the stored summary: coverage and the longest gap.
+
+    ``n_days``: stored days; ``first_day``/``last_day``: the year's first and
+    last stored day; ``longest_gap``: the most consecutive days without a
+    stored row between two stored days of the station, counted in the year of
+    the day that ends the gap (0 when days are contiguous). Rows without a
+    date are ignored. The window is per station, so its size is the number of
+    stored days of one station, never the number of readings.
+    """
+    days = stored.where(F.col("date").isNotNull()).select("station_id", "date").distinct()
+    order = Window.partitionBy("station_id").orderBy("date")
+    gaps = days.withColumn(
+        "gap", F.coalesce(F.datediff("date", F.lag("date").over(order)) - 1, F.lit(0))
+    )
+    return gaps.groupBy("station_id", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.max("gap").cast("int").alias("longest_gap"),
+    )
+
+
 # --- The same reports in DuckDB SQL, used to cross-check the Spark plans ----------
 
 
@@ -161,3 +184,16 @@ LEFT JOIN (
 
 # Per station: files, latest change and latest day with a reading.
 STATION_LAST_SEEN_SQL = _last_seen_sql()
+
+
+# Coverage and longest gap per station and year of the stored summary.
+STATION_GAPS_SQL = """
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS n_days,
+       min(date) AS first_day, max(date) AS last_day, CAST(max(gap) AS INTEGER) AS longest_gap
+FROM (
+  SELECT station_id, date,
+         coalesce(date_diff('day', lag(date) OVER (PARTITION BY station_id ORDER BY date), date) - 1, 0) AS gap
+  FROM (SELECT DISTINCT station_id, date FROM daily_weather WHERE date IS NOT NULL) AS d
+) AS g
+GROUP BY 1, 2
+"""

@@ -27,9 +27,7 @@ from stationlake.operators.summary import DAILY_SUMMARY_SQL
 from stationlake.operators.summary import daily_summary as summarise
 from stationlake.operators.summary import thin_days as thin
 from stationlake.plans import jobs
-from stationlake.schema import SUMMARY_COLUMNS
 from stationlake.session import configure, scratch_path
-from stationlake.sinks.run_log import RunLog
 from stationlake.sinks.scratch import materialize
 from stationlake.sinks.summary_table import SummaryTable, with_partition
 from stationlake.sources import tables
@@ -288,6 +286,12 @@ def insert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage and the longest run of missing days per station and year of the stored summary."""
+    configure(spark)
+    return quality.station_gaps(tables.read_summary(spark, folder))
+
+
 def read_station_range(spark: SparkSession, folder: str) -> DataFrame:
     """One station's stored days over a date range, as a dashboard reads them."""
     configure(spark)

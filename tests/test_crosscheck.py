@@ -54,6 +54,7 @@ CASES = {
     "refresh_catch_up": (folder.refresh_catch_up, jobs.REFRESH_CATCH_UP_SQL),
     "backfill_by_year": (folder.backfill_by_year, jobs.BACKFILL_BY_YEAR_SQL),
     "insert_summary": (folder.insert_summary, folder.INSERT_SUMMARY_SQL),
+    "station_gaps": (folder.station_gaps, quality.STATION_GAPS_SQL),
 }
 
 
