@@ -85,24 +85,31 @@ def test_tokenize_blank_line_has_no_tokens(spark):
     assert df.select(F.col(parse.TRIMMED)).first()[0] == ""
 
 
-TOKENS = ["0", "7", "-1", "-9999", "-09999", "12", "29", "31", "2024", "0002", "99999",
-          "2147483647", "2147483648", "-2147483648", "0000000000012", "1.5", "abc", "+5", ""]
+YEARS = ["2024", "2023", "0001", "1", "9999", "10000", "0", "-9999", "02024", "-09999"]
+MONTHS = ["01", "1", "02", "12", "13", "00", "-9999", "012"]
+DAYS = ["01", "28", "29", "30", "31", "32", "0", "-9999", "028"]
+VALUES = ["0", "7", "-1", "-9999", "-09999", "123456789", "1234567890", "2147483647",
+          "2147483648", "-2147483648", "0000000000012", "1.5", "abc", "+5"]
 
 
 def test_plainly_good_lines_always_load(spark):
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
-
-    seps = st.sampled_from([" ", "  ", "\t", " \t "])
-
-    @settings(max_examples=1, deadline=None)
-    @given(st.lists(st.tuples(st.lists(st.sampled_from(TOKENS), min_size=10, max_size=13), seps), min_size=200, max_size=200))
-    def check(samples):
-        texts = [sep.join(toks) for toks, sep in samples]
-        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "version_id bigint, line string")
-        flagged = parse.tokenize(df.withColumn("plain", parse.plainly_good("line")))
-        flagged = parse.with_parse_failure(flagged, "_parse").withColumn("reason", parse.load_failure("_parse"))
-        wrong = flagged.where("plain AND reason IS NOT NULL").select("line", "reason").collect()
-        assert wrong == []
-
-    check()
+    import random
+
+    rng = random.Random(7)
+    texts = []
+    for _ in range(5000):
+        sep = rng.choice([" ", "  ", "\t", " \t ", "\r"])
+        edge = rng.choice(["", " ", "\r", "\t"])
+        values = [rng.choice(VALUES if rng.random() < 0.05 else VALUES[:6])
+                  for _ in range(rng.choice([8, 9, 9, 9, 10]))]
+        date = [rng.choice(YEARS[:5] if rng.random() < 0.7 else YEARS),
+                rng.choice(MONTHS[:4] if rng.random() < 0.7 else MONTHS),
+                rng.choice(DAYS[:2] if rng.random() < 0.5 else DAYS)]
+        parts = [*date, *values]
+        texts.append(edge + sep.join(parts) + edge)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "version_id bigint, line string")
+    flagged = parse.tokenize(df.withColumn("plain", parse.plainly_good("line")))
+    flagged = parse.with_parse_failure(flagged, "_parse").withColumn("reason", parse.load_failure("_parse"))
+    wrong = flagged.where("plain AND reason IS NOT NULL").select("line", "reason").collect()
+    assert wrong == []
+    assert flagged.where("plain").count() > 100
