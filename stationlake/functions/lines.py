@@ -24,6 +24,7 @@ from stationlake.schema import LINE_FIELDS, MISSING_TOKEN
 N_FIELDS = len(LINE_FIELDS)
 
 # Helper columns added by tokenize().
+PLAIN = "_line_plain"
 TRIMMED = "_line_trimmed"
 TOKENS = "_line_tokens"
 
@@ -53,14 +54,26 @@ REASON_BAD_DATE = "bad_date"
 
 
 def tokenize(df: DataFrame, line: str = "line") -> DataFrame:
-    """Adds the trimmed line and its whitespace-separated tokens as helper columns.
+    """Adds helper columns: whether the line is plainly good, its trimmed text and tokens.
 
-    Every run of whitespace becomes one space (a compiled, cached pattern),
-    the ends are trimmed, and the split is on a single space, which needs no
-    regular expression per row.
+    A plainly good line (nearly all of them) is read with one pass of a
+    cached pattern that extracts its twelve integers. Any other line has
+    every run of whitespace turned into one space, its ends trimmed and is
+    split on a single space, which needs no regular expression per row; the
+    exact checks then decide about it.
     """
-    spaced = F.btrim(F.regexp_replace(F.col(line), _SPACE_RUN, " "), F.lit(" "))
-    return df.withColumn(TRIMMED, spaced).withColumn(TOKENS, F.split(F.col(TRIMMED), " "))
+    raw = F.col(line)
+    spaced = F.btrim(F.regexp_replace(raw, _SPACE_RUN, " "), F.lit(" "))
+    return (
+        df.withColumn(PLAIN, raw.rlike(_PLAIN_GOOD))
+        .withColumn(TRIMMED, F.when(F.col(PLAIN), raw).otherwise(spaced))
+        .withColumn(
+            TOKENS,
+            F.when(F.col(PLAIN), F.regexp_extract_all(raw, F.lit(_INT_TOKEN), 0)).otherwise(
+                F.split(F.col(TRIMMED), " ")
+            ),
+        )
+    )
 
 
 def plainly_good(line: str = "line") -> Column:
@@ -69,12 +82,16 @@ def plainly_good(line: str = "line") -> Column:
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(TRIMMED, TOKENS)
+    return df.drop(PLAIN, TRIMMED, TOKENS)
 
 
 def token_count() -> Column:
     """Number of tokens on a line; 0 for a blank line."""
-    return F.when(F.col(TRIMMED) == "", F.lit(0)).otherwise(F.size(TOKENS))
+    return (
+        F.when(F.col(PLAIN), F.lit(N_FIELDS))
+        .when(F.col(TRIMMED) == "", F.lit(0))
+        .otherwise(F.size(TOKENS))
+    )
 
 
 def _token(i: int) -> Column:
@@ -89,10 +106,11 @@ def _tokens_fit_int() -> Column:
 def parses() -> Column:
     """True when a tokenized line holds exactly twelve integers that fit 32 bits.
 
-    One regular expression covers the token count and the integer syntax;
-    the range check runs only on lines holding a ten-digit run.
+    Plainly good lines pass at once. For the others one regular expression
+    covers the token count and the integer syntax, and the range check runs
+    only on lines holding a ten-digit run.
     """
-    return F.col(TRIMMED).rlike(_TWELVE_INTS) & _tokens_fit_int()
+    return F.col(PLAIN) | (F.col(TRIMMED).rlike(_TWELVE_INTS) & _tokens_fit_int())
 
 
 def parse_failure() -> Column:
@@ -126,9 +144,13 @@ def load_failure(failure: str = "reason") -> Column:
     but form no real date. Needs the ``failure`` column of :func:`with_parse_failure`.
     """
     y, m, d = (token_value(_token(i)) for i in range(3))
-    return F.when(F.col(failure).isNotNull(), F.col(failure)).when(
-        y.isNotNull() & m.isNotNull() & d.isNotNull() & ~is_real_date(y, m, d),
-        F.lit(REASON_BAD_DATE),
+    return (
+        F.when(F.col(PLAIN), F.lit(None).cast("string"))
+        .when(F.col(failure).isNotNull(), F.col(failure))
+        .when(
+            y.isNotNull() & m.isNotNull() & d.isNotNull() & ~is_real_date(y, m, d),
+            F.lit(REASON_BAD_DATE),
+        )
     )
 
 
@@ -149,18 +171,21 @@ def strict_fields(df: DataFrame, context: Column) -> DataFrame:
     )
     out = df.withColumn(TOKENS, checked)
     out = out.select(
-        *[c for c in df.columns if c not in (TRIMMED, TOKENS)],
+        *[c for c in df.columns if c not in (PLAIN, TRIMMED, TOKENS)],
         *[token_value(_token(i)).alias(name) for i, name in enumerate(LINE_FIELDS)],
     )
     return out
 
 
-def lenient_fields(df: DataFrame, failure: str = "reason") -> DataFrame:
+def lenient_fields(df: DataFrame, failure: str = "reason", keep_plain: bool = False) -> DataFrame:
     """Replaces the helper columns by the twelve typed fields, all NULL on a line
     whose ``failure`` column is set. Needs :func:`with_parse_failure` first.
+
+    ``keep_plain`` keeps the plainly-good flag, whose lines need no date check.
     """
     ok = F.col(failure).isNull()
+    dropped = (TRIMMED, TOKENS) if keep_plain else (PLAIN, TRIMMED, TOKENS)
     return df.select(
-        *[c for c in df.columns if c not in (TRIMMED, TOKENS)],
+        *[c for c in df.columns if c not in dropped],
         *[F.when(ok, token_value(_token(i))).alias(name) for i, name in enumerate(LINE_FIELDS)],
     )

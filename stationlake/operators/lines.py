@@ -57,13 +57,13 @@ def hourly_rows(tagged_lines: DataFrame) -> DataFrame:
     return parse.strict_fields(tokens, context).select("station_id", *LINE_FIELDS)
 
 
-def lenient_rows(tagged_lines: DataFrame) -> DataFrame:
+def lenient_rows(tagged_lines: DataFrame, keep_plain: bool = False) -> DataFrame:
     """Tagged lines with a ``reason`` (NULL when the line parses) and typed fields.
 
     Fields are NULL on a line that does not parse; nothing fails.
     """
     parsed = parse.with_parse_failure(parse.tokenize(tagged_lines))
-    return parse.lenient_fields(parsed)
+    return parse.lenient_fields(parsed, keep_plain=keep_plain)
 
 
 def malformed(tagged_lines: DataFrame) -> DataFrame:

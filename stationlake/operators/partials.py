@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import date_or_null, is_real_date
+from stationlake.functions.lines import PLAIN
 from stationlake.operators.lines import lenient_rows, lines_of
 from stationlake.operators.summary import MEAN_MEASURES, partial_aggregates, summarise_days
 from stationlake.schema import SUMMARY_COLUMNS, TRIPLE_MEASURES
@@ -43,14 +44,17 @@ def version_partials(versions: DataFrame, lines: DataFrame) -> DataFrame:
     date lands in a ``bad_date`` group. ``date`` is NULL when a part is missing.
     """
     tagged = lines_of(versions, lines, ("station_id",))
-    parsed = lenient_rows(tagged).withColumn("bad_line", F.col("reason").isNotNull())
+    parsed = lenient_rows(tagged, keep_plain=True).withColumn(
+        "bad_line", F.col("reason").isNotNull()
+    )
     y, m, d = F.col("year"), F.col("month"), F.col("day")
     present = y.isNotNull() & m.isNotNull() & d.isNotNull()
+    plain = F.col(PLAIN)
     keyed = parsed.select(
         "*",
-        date_or_null(y, m, d).alias("date"),
-        F.coalesce(present & ~is_real_date(y, m, d), F.lit(False)).alias("bad_date"),
-    )
+        F.when(plain, F.make_date(y, m, d)).otherwise(date_or_null(y, m, d)).alias("date"),
+        (~plain & F.coalesce(present & ~is_real_date(y, m, d), F.lit(False))).alias("bad_date"),
+    ).drop(PLAIN)
     return keyed.groupBy(*PARTIAL_KEY).agg(*partial_aggregates())
 
 
