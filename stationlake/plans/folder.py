@@ -28,7 +28,7 @@ from stationlake.operators.summary import daily_summary as summarise
 from stationlake.operators.summary import thin_days as thin
 from stationlake.plans import jobs
 from stationlake.session import configure, scratch_path
-from stationlake.sinks.scratch import materialize
+from stationlake.sinks.scratch import is_directory, materialize
 from stationlake.sinks.summary_table import SummaryTable, with_partition
 from stationlake.sources import tables
 from stationlake.streaming import refresh_stream as rs
@@ -386,11 +386,19 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- Streams -------------------------------------------------------------------------------
 
 
+def _listing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's listing table as a stream, whether it is one file or a folder of files."""
+    path = tables.table_path(folder, tables.LISTING_TABLE)
+    if is_directory(spark, path):
+        return vf.listing_stream(spark, path)
+    return vf.listing_stream(spark, folder, f"{tables.LISTING_TABLE}.parquet")
+
+
 def version_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The listing streamed into a feed of new station-file versions, read back."""
     configure(spark)
     feed_path = scratch_path(spark, "version-feed")
-    stream = vf.listing_stream(spark, folder, f"{tables.LISTING_TABLE}.parquet")
+    stream = _listing_stream(spark, folder)
     query = vf.start_version_feed(stream, feed_path, scratch_path(spark, "version-feed-checkpoint"))
     query.awaitTermination()
     return vf.read_feed(spark, feed_path)
@@ -400,7 +408,7 @@ def refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after streaming every version written since the last run."""
     listing, lines = _inputs(spark, folder)
     table = _working_copy(spark, folder, "refresh-stream")
-    stream = vf.listing_stream(spark, folder, f"{tables.LISTING_TABLE}.parquet")
+    stream = _listing_stream(spark, folder)
     query = rs.start_refresh_stream(
         stream,
         lines,
