@@ -32,6 +32,7 @@ from stationlake.operators.partials import (
     unparsable,
     version_partials,
 )
+from stationlake.operators.summary import daily_summary as summarise_hourly
 from stationlake.operators.summary import summary_sql
 from stationlake.schema import KEY, SUMMARY_COLUMNS
 from stationlake.sinks.run_log import RunLog
@@ -77,6 +78,28 @@ def stage_hourly(listing: DataFrame, lines: DataFrame, years: Iterable[int] | No
 # --- Writing jobs --------------------------------------------------------------
 
 
+def load_through_staging(
+    listing: DataFrame,
+    lines: DataFrame,
+    table: SummaryTable,
+    years: Iterable[int] | None = None,
+    upsert: bool = False,
+) -> tuple[int, str]:
+    """The staged path: parse every current station file of ``years`` into a staging
+    table for this run, summarise it, store the summary and drop the staging table.
+
+    Useful when the typed hourly rows are to be inspected before the summary
+    is stored. A malformed line fails the staging write, before the table is
+    touched. Returns the rows stored and the dropped staging path.
+    """
+    staged, path = materialize(stage_hourly(listing, lines, years), "staging-hourly")
+    try:
+        batch = summarise_hourly(staged)
+        return (table.upsert(batch) if upsert else table.insert(batch)), path
+    finally:
+        remove(table.spark, path)
+
+
 def _staged_partials(files: DataFrame, lines: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return materialize(version_partials(files, lines), purpose)
 

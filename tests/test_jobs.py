@@ -75,3 +75,15 @@ def test_backfill_by_year_records_outcomes_and_resumes(spark, tmp_path, inputs):
     assert set(after_first) <= set(snapshot(table))
     again = jobs.backfill_by_year(listing, lines, table, folder.ALL_YEARS)
     assert again == statuses
+
+
+def test_staged_load_equals_backfill_and_drops_staging(spark, tmp_path, inputs):
+    from stationlake.sinks.scratch import path_exists
+
+    path, listing, lines = inputs
+    staged = new_table(spark, tmp_path)
+    n, staging = jobs.load_through_staging(listing, lines, staged, folder.ALL_YEARS)
+    assert not path_exists(spark, staging)
+    direct = new_table(spark, tmp_path)
+    assert jobs.backfill(listing, lines, direct, folder.ALL_YEARS) == n
+    assert snapshot(staged) == snapshot(direct)
