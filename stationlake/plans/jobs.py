@@ -2,8 +2,8 @@
 
 Inputs are DataFrames (``listing``: version_id, object_key, last_modified,
 size_bytes; ``lines``: version_id, line) so the same jobs run over tables or
-over raw files read by :mod:`stationlake.sources.files`. Parameters that the
-reference took from the clock (run time, look-back, years) are arguments.
+over raw files read by :mod:`stationlake.sources.files`. Parameters that a
+scheduler would take from the clock (run time, look-back, years) are arguments.
 
 Each job scans the lines once: it aggregates the lines of every version it
 may need into per-version daily partials, writes them to the shared folder,

@@ -1,6 +1,6 @@
 """Fixed schemas of the hourly staging rows and the daily summary table.
 
-Column order is part of the contract of both tables: the hourly rows are
+Column order is fixed for both tables: the hourly rows are
 positional (the order of the fields on a line) and the summary is always
 read back in the same 23-column order.
 """

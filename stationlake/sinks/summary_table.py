@@ -4,7 +4,7 @@ Files live under ``<path>/year=<yyyy>/``, with ``year`` the calendar year of
 ``date``. Reads always return the fixed 23 columns in order, with the
 partition column hidden, and a filter on years prunes whole folders.
 
-Writes keep the reference semantics of a keyed table without a database:
+Writes keep the semantics of a keyed database table without a database:
 
 * :meth:`SummaryTable.insert` is insert-only. The batch is checked against
   the table rules and against the stored keys of the years it touches; any

@@ -15,7 +15,8 @@ def brute_natural_key(name):
     return out
 
 
-def test_natural_order_matches_reference(spark):
+def test_natural_order_matches_python_ordering(spark):
+    # Made-up file names covering digit runs, leading zeros, case and prefixes.
     names = [
         "10017-99999-2024.gz", "9999-99999-2024.gz", "100000-99999-2024.gz", "0100-1-2024.gz",
         "100-1-2024.gz", "abc-2024.gz", "ABC-2024.gz", "a10-2024.gz", "a9-2024.gz", "a-2024.gz",

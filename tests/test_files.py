@@ -8,6 +8,7 @@ from stationlake.sources.files import list_files, read_lines
 
 
 def test_gzip_files_round_trip(spark, tmp_path):
+    # A made-up bucket with two station files and a notes file.
     root = tmp_path / "bucket"
     (root / "2024").mkdir(parents=True)
     content = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import lines as parse
 from stationlake.operators.lines import hourly_rows, malformed
 
+# All lines in this module are made up for the test, including the deliberately broken ones.
 GOOD = "2024 02 28 06     0   -40 10110    10    30     3    -1 -9999"
 
 

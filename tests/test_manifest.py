@@ -16,6 +16,7 @@ def t(s):
 
 
 def test_key_rules(spark):
+    # Made-up object keys covering every key rule.
     keys = [
         "isd-lite/data/2024/123456-99999-2024.gz",
         "isd-lite/data/2024/123456-20241-2024.gz",
