@@ -91,9 +91,10 @@ class SummaryTable:
 
     # Writing -------------------------------------------------------------
 
-    def _years_of(self, batch: DataFrame) -> list[int]:
-        rows = batch.select(F.year("date").alias("y")).distinct().collect()
-        return sorted(r.y for r in rows if r.y is not None)
+    def _rows_per_year(self, batch: DataFrame) -> dict[int, int]:
+        """Rows of a validated batch per year of its dates, in one small job."""
+        rows = batch.groupBy(F.year("date").alias("y")).count().collect()
+        return {r.y: r["count"] for r in rows if r.y is not None}
 
     def _staged(self, batch: DataFrame, purpose: str) -> tuple[DataFrame, str]:
         """The batch written once to the shared folder, then checked."""
@@ -118,18 +119,18 @@ class SummaryTable:
         """
         staged, path = self._staged(batch, "insert-batch")
         try:
-            years = self._years_of(staged)
+            per_year = self._rows_per_year(staged)
+            years = sorted(per_year)
             if self.exists() and years:
                 conflicts = staged.join(self.read(years).select(*KEY), KEY, "left_semi")
                 found = conflicts.select(*KEY).limit(5).collect()
                 if found:
                     detail = ", ".join(f"({r.station_id}, {r.date})" for r in found)
                     raise KeyConflictError(f"keys already stored: {detail}")
-            n = staged.count()
             _clustered(with_partition(staged)).write.mode("append").partitionBy(
                 PARTITION
             ).parquet(self.path)
-            return n
+            return sum(per_year.values())
         finally:
             remove(self.spark, path)
 
@@ -141,7 +142,8 @@ class SummaryTable:
         """
         staged, batch_path = self._staged(batch, "upsert-batch")
         try:
-            years = self._years_of(staged)
+            per_year = self._rows_per_year(staged)
+            years = sorted(per_year)
             if not years:
                 return 0
             kept = self.read(years).join(staged.select(*KEY), KEY, "left_anti")
@@ -153,7 +155,7 @@ class SummaryTable:
                 self.replace_years(merged_staged)
             finally:
                 remove(self.spark, merged_path)
-            return staged.count()
+            return sum(per_year.values())
         finally:
             remove(self.spark, batch_path)
 
