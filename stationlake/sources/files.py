@@ -26,8 +26,14 @@ def list_files(spark: SparkSession, root: str, prefix: str = "isd-lite/data/") -
     """The listing of every file under ``root``, one row per file.
 
     Columns as a bucket listing: version_id, object_key (``prefix`` plus the
-    path under ``root``), last_modified, size_bytes. File contents are not read.
+    path under ``root``), last_modified, size_bytes. File contents are not
+    read. A missing ``root`` lists nothing, as an empty prefix does.
     """
+    from stationlake.schema import LISTING_SCHEMA
+    from stationlake.sinks.scratch import path_exists
+
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], LISTING_SCHEMA)
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -45,11 +51,13 @@ def list_files(spark: SparkSession, root: str, prefix: str = "isd-lite/data/") -
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of the given files or folders: ``version_id, line``.
 
-    Decompression follows the file extension. Only the named paths are opened.
+    Decompression follows the file extension. Only the named paths are
+    opened. A named path that does not exist fails the read: it came from a
+    listing, so silently skipping it would lose data.
     """
-    text = spark.read.option("pathGlobFilter", "*.gz").text(paths) if paths else None
-    if text is None:
+    if not paths:
         return spark.createDataFrame([], "version_id bigint, line string")
+    text = spark.read.option("pathGlobFilter", "*.gz").text(paths)
     return text.select(
         _version_id(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias(
             "version_id"

@@ -35,3 +35,12 @@ def test_gzip_files_round_trip(spark, tmp_path):
     )
     good = tagged.where("line <> ''")
     assert hourly_rows(good).count() == 4
+
+
+def test_missing_folder_lists_nothing_but_reading_it_fails(spark, tmp_path):
+    import pytest
+
+    missing = str(tmp_path / "no-such-year")
+    assert list_files(spark, missing).count() == 0
+    with pytest.raises(Exception):
+        read_lines(spark, [missing]).count()
