@@ -1,4 +1,4 @@
-"""Runs a Python function over the Arrow batches of a frame, next to its other columns."""
+"""Steps that the operators share: a Python function over Arrow batches, and stored results."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from stationlake.sinks.scratch import materialize
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame, written to the cluster's shared folder and read back.
+
+    Later steps neither compute it again nor depend on the executors that did,
+    and its size is known when they are planned.
+    """
+    return materialize(frame, purpose)[0]
+
 
 def with_computed(
     frame: DataFrame,

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import byte_bpe, decontamination, language, main_text, quality, token_counts
+from stationlake.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    main_text,
+    personal_data,
+    quality,
+    token_counts,
+)
 from stationlake.llm.training import held_out
 
 # Tokens of a text from which on it exceeds a training window.
@@ -75,3 +83,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     found = language.identify(documents, language.train(documents))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers in each document: counts by fixed pattern, and all spans with those that contexts add."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents)
+    count = lambda rank: F.size(F.filter("fixed", lambda span: span["rank"] == rank)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS)),
+        F.sha2(personal_data.described(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.described(F.array_sort(F.concat("fixed", "learned"))).alias("spans"),
+    )
