@@ -15,6 +15,7 @@ from stationlake.llm import (
     decontamination,
     language,
     main_text,
+    near_duplicates,
     personal_data,
     quality,
     token_counts,
@@ -96,3 +97,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.described(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
         personal_data.described(F.array_sort(F.concat("fixed", "learned"))).alias("spans"),
     )
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
