@@ -19,8 +19,10 @@ from stationlake.llm import (
     personal_data,
     quality,
     token_counts,
+    web_archive,
 )
 from stationlake.llm.training import held_out
+from stationlake.session import scratch_path
 
 # Tokens of a text from which on it exceeds a training window.
 CONTEXT_TOKENS = 2048
@@ -102,3 +104,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as an archive in the shared folder holds it: payload, digest, and what it revisits."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    captures = web_archive.archive_pages(pages, scratch_path(spark, "archives"))
+    return captures.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
