@@ -16,6 +16,7 @@ from stationlake.llm import (
     language,
     main_text,
     near_duplicates,
+    neighbours,
     personal_data,
     quality,
     token_counts,
@@ -113,3 +114,9 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     return captures.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
