@@ -149,8 +149,9 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # A repeated id may have several texts; the one of its class is as good as any of them.
-    texts = stored(documents.join(paired, "id").dropDuplicates(["id"]), "paired-texts")
+    # Merged at every size: a large part of a corpus is paired, so its ids are no table to broadcast.
+    # Of rows that repeat an id, one text is compared.
+    texts = stored(documents.join(paired.hint("merge"), "id").dropDuplicates(["id"]), "paired-texts")
     for name in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")), name)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
