@@ -35,7 +35,7 @@ def folder_year_text(key: str | Column) -> Column:
 def folder_year(key: str | Column) -> Column:
     """The third segment as an integer, NULL unless it is four ASCII digits."""
     seg = folder_year_text(key)
-    return F.when(seg.rlike("^[0-9]{4}$"), seg.cast("int"))
+    return F.when(seg.rlike(r"\A[0-9]{4}\z"), seg.cast("int"))
 
 
 def file_name(key: str | Column) -> Column:

@@ -32,7 +32,7 @@ TOKENS = "_line_tokens"
 # integer tokens separated by single spaces.
 _SPACE_RUN = r"\s+"
 _INT_TOKEN = r"-?[0-9]+"
-_TWELVE_INTS = rf"^{_INT_TOKEN}( {_INT_TOKEN}){{{N_FIELDS - 1}}}$"
+_TWELVE_INTS = rf"\A{_INT_TOKEN}( {_INT_TOKEN}){{{N_FIELDS - 1}}}\z"
 # A run of ten or more significant digits: the only tokens that can leave the
 # signed 32-bit range, so only lines holding one get the exact range check.
 _TEN_DIGITS = r"[1-9][0-9]{9}"
@@ -42,8 +42,8 @@ _TEN_DIGITS = r"[1-9][0-9]{9}"
 # always parses and always forms a real date, so only lines that do not
 # match need the exact checks.
 _PLAIN_GOOD = (
-    r"^\s*0*[1-9][0-9]{0,3}\s+0*([1-9]|1[0-2])\s+0*([1-9]|1[0-9]|2[0-8])"
-    r"(\s+-?[0-9]{1,9}){9}\s*$"
+    r"\A\s*0*[1-9][0-9]{0,3}\s+0*([1-9]|1[0-2])\s+0*([1-9]|1[0-9]|2[0-8])"
+    r"(\s+-?[0-9]{1,9}){9}\s*\z"
 )
 
 # Reasons a line cannot be loaded, in the order they are tested.

@@ -21,8 +21,9 @@ def natural_key(name: str | Column) -> Column:
 
     Names split into runs of digits and runs of other characters, compared
     run by run: digit runs by numeric value (any length: by digit count
-    without leading zeros, then digits, then the run as written), other runs
-    by code point; a name that is a prefix of another sorts first. Each run
+    without leading zeros, then digits), other runs by code point; a name that
+    is a prefix of another sorts first. Names that differ only in leading zeros
+    are equal here, so callers order by the name itself next. Each run
     leads with a code point so a digit run against another character
     compares as the two characters would.
     """
@@ -36,7 +37,6 @@ def natural_key(name: str | Column) -> Column:
             F.when(is_digits, F.lit(48)).otherwise(F.ascii(run)).alias("lead"),
             F.when(is_digits, F.length(stripped)).otherwise(F.lit(0)).alias("width"),
             F.when(is_digits, stripped).otherwise(run).alias("text"),
-            run.alias("raw"),
         )
 
     return F.transform(runs, run_key)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import lines as parse
-from stationlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from stationlake.schema import LINE_FIELDS
 
 
@@ -20,15 +19,14 @@ def lines_of(
     versions: DataFrame,
     lines: DataFrame,
     columns: list[str] | tuple[str, ...] = ("station_id",),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The lines of the given versions, tagged with the versions' columns.
 
     ``versions`` needs ``version_id`` and ``columns``; each version must appear
     once. The result has ``version_id``, ``columns`` and ``line``.
 
-    One small job measures the versions: their count decides the broadcast,
-    and their smallest and largest ``version_id`` become a range filter that
+    One small job measures the versions: their smallest and largest
+    ``version_id`` become a range filter that
     reaches the Parquet scan, so row groups of other versions (for a daily
     run, every older file) are skipped rather than read and dropped.
     """
@@ -40,8 +38,7 @@ def lines_of(
         lines = lines.where(F.lit(False))
     else:
         lines = lines.where(F.col("version_id").between(stats.lo, stats.hi))
-    joined_side = F.broadcast(side) if stats.n <= max_broadcast_rows else side
-    return lines.join(joined_side, "version_id", "inner").select("version_id", *columns, "line")
+    return lines.join(side, "version_id", "inner").select("version_id", *columns, "line")
 
 
 def hourly_rows(tagged_lines: DataFrame) -> DataFrame:

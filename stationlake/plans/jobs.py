@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import utc
 from stationlake.operators import manifest as mf
 from stationlake.operators.compare import diff_summaries
-from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.lines import hourly_rows, lines_of, typed_rows_sql
 from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
 from stationlake.operators.partials import (
@@ -38,6 +37,7 @@ from stationlake.schema import KEY, SUMMARY_COLUMNS
 from stationlake.sinks.run_log import RunLog
 from stationlake.sinks.scratch import materialize, remove
 from stationlake.sinks.summary_table import SummaryTable
+from stationlake.sources import files as raw_files
 
 DEFAULT_LOOKBACK = mf.DEFAULT_LOOKBACK
 
@@ -148,6 +148,46 @@ def refresh(
         remove(table.spark, path)
 
 
+def refresh_files(
+    root: str,
+    table: SummaryTable,
+    as_of: str | dt.datetime,
+    lookback: dt.timedelta = DEFAULT_LOOKBACK,
+    years: Iterable[int] | None = None,
+) -> int:
+    """The daily job on a bucket's own gzip files, ``<root>/<year>/<station_id>-<year>.gz``.
+
+    Lists the files, and opens only those changed in the look-back. A selected
+    file that is missing, damaged or was rewritten since it was listed fails
+    the run before the table changes. Returns the rows upserted.
+    """
+    spark = table.spark
+    listing, path = materialize(raw_files.list_files(spark, root), "listed-files")
+    try:
+        years = [utc(as_of).year] if years is None else years
+        changed = mf.changed_files(listing, as_of, lookback, years)
+        # Names only: at most one a station and year.
+        keys = [row.object_key for row in changed.select("object_key").collect()]
+        lines = raw_files.read_lines(spark, [f"{root.rstrip('/')}/{'/'.join(key.split('/')[2:])}" for key in keys])
+        listed = changed.select("version_id", F.lit(True).alias("listed"))
+        rewritten = F.raise_error("a selected file was rewritten after it was listed").cast("bigint")
+        known = F.when(F.col("listed"), F.col("version_id")).otherwise(rewritten)
+        lines = lines.join(listed, "version_id", "left").select(known.alias("version_id"), "line")
+        return refresh(listing, lines, table, as_of, lookback, years)
+    finally:
+        remove(spark, path)
+
+
+def _is_data_error(error: Exception) -> bool:
+    """Whether a rule of the table or of its lines failed, not the machinery."""
+    return isinstance(error, ValueError) or "USER_RAISED_EXCEPTION" in str(error)
+
+
+def _all_stored(rows: DataFrame, table: SummaryTable) -> bool:
+    """Whether the table holds every one of the rows as it is."""
+    return rows.exceptAll(table.read()).isEmpty()
+
+
 def backfill_by_year(
     listing: DataFrame,
     lines: DataFrame,
@@ -158,34 +198,43 @@ def backfill_by_year(
     """The historical load as one insert-only run per year, in order.
 
     Each run takes only its folder year's current station files and
-    summarises them alone. A failed run (bad line, impossible date, rule
-    violation or a key stored by an earlier run) writes nothing, and later
-    years continue. Outcomes go to the run log; a restarted job skips the
-    years that already have one. Returns the status of every year.
+    summarises them alone. A run that its data fail (bad line, impossible date,
+    rule violation or a key stored by an earlier run) writes nothing, and later
+    years continue; any other error stops the job. Outcomes go to the run log;
+    a restarted job skips the years that are loaded and tries the others again.
+    Returns the status of every year.
     """
     spark = table.spark
     log = log or RunLog(spark, f"{table.path}/_runs", "backfill_by_year")
     done = log.outcomes()
     files = mf.current_station_files(listing, years).select("version_id", "station_id", "year")
-    file_years = bounded_broadcast(files.select("version_id", "year"))
+    file_years = files.select("version_id", "year")
     partials, path = materialize(
         version_partials(files, lines).join(file_years, "version_id"),
         "backfill-by-year-partials",
+        partition_by=["year"],
     )
     try:
         statuses = {}
         for year in years:
             key = str(year)
-            if key in done:
-                statuses[year] = done[key]
+            if done.get(key) == "loaded":
+                statuses[year] = "loaded"
                 continue
             own = partials.where(F.col("year") == year).drop("year")
             try:
                 require_parsable(own)
-                n = table.insert(summary_of(own))
+                rows = summary_of(own)
+                if done.get(key) == "writing" and _all_stored(rows, table):
+                    n = rows.count()  # the last attempt stopped between its write and its log entry
+                else:
+                    log.record(key, "writing")
+                    n = table.insert(rows)
                 log.record(key, "loaded", n)
                 statuses[year] = "loaded"
             except Exception as exc:
+                if not _is_data_error(exc):
+                    raise
                 log.record(key, "failed", None, str(exc))
                 statuses[year] = "failed"
         return statuses
@@ -270,7 +319,7 @@ def refresh_catch_up(
                 continue
             seen = latest_clean_versions(versions, clean, run_time)
             fresh = seen.where(mf.changed_after(run_time, lookback)).select("version_id")
-            own = partials.join(bounded_broadcast(fresh), "version_id", "left_semi")
+            own = partials.join(fresh, "version_id", "left_semi")
             n = table.upsert(summary_of(own))
             log.record(key, "done", n)
             statuses[key] = "done"
@@ -284,7 +333,7 @@ def refresh_catch_up(
 
 def _affected_stored(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """Stored rows of stations with a changed file, dated in that file's folder year."""
-    files = bounded_broadcast(
+    files = (
         changed.select("station_id", F.col("year").alias("_file_year"), "version_id")
     )
     return stored.join(
@@ -324,7 +373,7 @@ def refresh_changes(
     touched = {r.y for r in new.select(F.year("date").alias("y")).distinct().collect()}
     touched |= {r.year for r in changed.select("year").distinct().collect()}
     diff = diff_summaries(_within_years(stored, touched), new)
-    files = bounded_broadcast(
+    files = (
         changed.select(F.col("station_id").alias("_station"), F.col("year").alias("_file_year"))
     )
     marked = diff.join(

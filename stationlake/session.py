@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits a busy file's partition even where that costs another exchange after the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
@@ -33,14 +35,13 @@ def shared_dir(spark: SparkSession) -> str:
     created here; on a cluster the setting is required, because a folder on
     one machine's disk would not survive the loss of that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="stationlake-")
-    spark.sparkContext.setCheckpointDir(configured)
+        # Set once: each call adds a folder of its own below the one it is given.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationlake-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 

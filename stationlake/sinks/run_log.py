@@ -47,7 +47,7 @@ class RunLog:
         return {r.run: r.status for r in rows}
 
     def record(self, run: str, status: str, n_rows: int | None = None, message: str | None = None) -> None:
-        row = (self.job, run, status, n_rows, (message or "")[:2000] or None, dt.datetime.now(dt.timezone.utc))
+        row = (self.job, run, status, n_rows, message or None, dt.datetime.now(dt.timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self):

@@ -12,9 +12,10 @@ Writes keep the semantics of a keyed database table without a database:
 * :meth:`SummaryTable.upsert` replaces whole rows of stored keys (NULLs
   included), inserts new keys and deletes nothing. Only the years present in
   the batch's dates are read and rewritten. The merged years are first
-  written to a staging path in the shared folder, then swapped in with a
-  dynamic partition overwrite, so a failed overwrite can be replayed from the
-  staging copy, and rerunning the same batch gives the same table.
+  written to a staging path in the shared folder, which is noted beside the
+  table, and then swapped in with a dynamic partition overwrite. An overwrite
+  that broke off, perhaps after old files were gone, is replayed from the
+  staging copy before the next read or write.
 
 One writer at a time: the table has no transaction log.
 """
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from stationlake.operators.checks import require_valid
 from stationlake.schema import KEY, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from stationlake.sinks.run_log import RunLog
 from stationlake.sinks.scratch import materialize, path_exists, remove
 
 PARTITION = "year"
@@ -62,6 +64,8 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The staging copies of overwrites, each "begun" and then "applied".
+        self._swaps = RunLog(spark, f"{self.path}/_swaps", "replace_years")
 
     # Reading -------------------------------------------------------------
 
@@ -72,6 +76,7 @@ class SummaryTable:
         """The stored rows, optionally only of some years (whole folders pruned)."""
         if not self.exists():
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        self.finish_overwrites()
         stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
         if years is not None:
             stored = stored.where(F.col(PARTITION).isin(sorted(set(years))))
@@ -119,6 +124,7 @@ class SummaryTable:
         """
         staged, path = self._staged(batch, "insert-batch")
         try:
+            self.finish_overwrites()
             per_year = self._rows_per_year(staged)
             years = sorted(per_year)
             if self.exists() and years:
@@ -151,14 +157,21 @@ class SummaryTable:
             merged_staged, merged_path = materialize(
                 with_partition(merged), "upsert-merged", partition_by=[PARTITION]
             )
-            try:
-                self.replace_years(merged_staged)
-            finally:
-                remove(self.spark, merged_path)
+            self._swaps.record(merged_path, "begun")
+            self.replace_years(merged_staged)
+            self._swaps.record(merged_path, "applied")
+            remove(self.spark, merged_path)
             return sum(per_year.values())
         finally:
             remove(self.spark, batch_path)
 
+    def finish_overwrites(self) -> None:
+        """Replays overwrites that broke off, from their staging copies; those stay where they are."""
+        for path, status in self._swaps.outcomes().items():
+            if status == "begun":
+                self.replace_years(self.spark.read.schema(STORED_SCHEMA).parquet(path))
+                self._swaps.record(path, "applied")
+
     def replace_years(self, rows: DataFrame) -> None:
         """Overwrites exactly the year folders present in ``rows``.
 

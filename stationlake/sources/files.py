@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _version_id(path: Column, modified: Column) -> Column:
-    return F.xxhash64(path, modified)
+def _version_id(metadata: Column) -> Column:
+    """One identity for a file's listing row and its lines: readers spell other path columns differently."""
+    return F.xxhash64(metadata["file_path"], metadata["file_modification_time"])
 
 
 def _object_key(path: Column, root: str, prefix: str) -> Column:
@@ -38,10 +39,10 @@ def list_files(spark: SparkSession, root: str, prefix: str = "isd-lite/data/") -
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "modificationTime", "length")
+        .select("path", "modificationTime", "length", "_metadata")
     )
     return listed.select(
-        _version_id(F.col("path"), F.col("modificationTime")).alias("version_id"),
+        _version_id(F.col("_metadata")).alias("version_id"),
         _object_key(F.col("path"), root, prefix).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size_bytes"),
@@ -59,8 +60,6 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.createDataFrame([], "version_id bigint, line string")
     text = spark.read.option("pathGlobFilter", "*.gz").text(paths)
     return text.select(
-        _version_id(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias(
-            "version_id"
-        ),
+        _version_id(F.col("_metadata")).alias("version_id"),
         F.col("value").alias("line"),
     )

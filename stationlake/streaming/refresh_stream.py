@@ -5,9 +5,10 @@ own and upserted, in the order the versions were written. A version with a
 line that cannot be loaded (it does not parse, or its date is impossible) is
 quarantined with its failing lines and changes nothing.
 
-Within a micro-batch, the newest version per key wins, which is what applying
-the versions one by one would leave; so any grouping of versions into
-micro-batches gives the same table. Each micro-batch is idempotent (the
+The newest version per key wins, within a micro-batch and over all of them:
+which version wrote a key is kept beside the table, and only a version at least
+as new replaces its row. So any grouping or order of versions, repeated ones
+too, gives the same table. Each micro-batch is idempotent (the
 upsert replaces whole rows, the quarantine overwrites its own epoch folder),
 so a batch replayed after a restart from the checkpoint changes nothing more.
 
@@ -28,19 +29,33 @@ from stationlake.functions.dates import utc
 from stationlake.operators.lines import lines_of, malformed
 from stationlake.operators.partials import damaged, summary_of, version_partials
 from stationlake.schema import KEY, VALUE_COLUMNS
-from stationlake.sinks.scratch import materialize, remove
+from stationlake.sinks.scratch import materialize, path_exists, remove
 from stationlake.sinks.summary_table import SummaryTable
 from stationlake.streaming.version_feed import station_version_rows
 
 
+WRITERS_SCHEMA = "station_id string, date date, version struct<last_modified: timestamp, version_id: bigint>"
+
+
 def newest_per_key(per_version: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each key, the summary row of the newest version that produced it."""
+    """For each key, the summary row of the newest version that produced it, and that ``version``."""
     order = versions.select("version_id", "last_modified")
-    ranked = per_version.join(order, "version_id")
-    pick = F.max_by(F.struct(*VALUE_COLUMNS), F.struct("last_modified", "version_id"))
+    ranked = per_version.join(order, "version_id").withColumn("version", F.struct("last_modified", "version_id"))
+    pick = F.max_by(F.struct(*VALUE_COLUMNS, "version"), "version")
     return ranked.groupBy(*KEY).agg(pick.alias("row")).select(*KEY, "row.*")
 
 
+def not_outdated(rows: DataFrame, writers_path: str) -> DataFrame:
+    """The rows whose key no newer version has written."""
+    spark = rows.sparkSession
+    if not path_exists(spark, writers_path):
+        return rows
+    written = spark.read.schema(WRITERS_SCHEMA).parquet(writers_path)
+    last = written.groupBy(*KEY).agg(F.max("version").alias("last"))
+    fresh = F.col("last").isNull() | (F.col("version") >= F.col("last"))
+    return rows.join(last, KEY, "left").where(fresh).drop("last")
+
+
 def apply_versions(
     versions: DataFrame, lines: DataFrame, table: SummaryTable, quarantine_path: str, epoch_id: int
 ) -> int:
@@ -59,7 +74,15 @@ def apply_versions(
         )
         good = partials.join(bad, "version_id", "left_anti")
         per_version = summary_of(good, ("version_id",))
-        return table.upsert(newest_per_key(per_version, versions))
+        writers_path = f"{table.path}/_writers"
+        rows = not_outdated(newest_per_key(per_version, versions), writers_path)
+        batch, batch_path = materialize(rows, f"stream-batch-{epoch_id}")
+        try:
+            applied = table.upsert(batch.drop("version"))
+            batch.select(*KEY, "version").write.mode("append").parquet(writers_path)
+            return applied
+        finally:
+            remove(spark, batch_path)
     finally:
         remove(spark, path)
 

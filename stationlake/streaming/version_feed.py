@@ -18,6 +18,7 @@ from stationlake.schema import LISTING_SCHEMA
 from stationlake.sinks.scratch import path_exists
 
 FEED_COLUMNS = ["version_id", "object_key", "station_id", "year", "last_modified"]
+FEED_SCHEMA = "version_id bigint, object_key string, station_id string, year int, last_modified timestamp"
 
 
 def listing_stream(
@@ -51,13 +52,19 @@ def station_version_rows(listing: DataFrame) -> DataFrame:
     )
 
 
+def _stored_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The feed's files, of which a micro-batch without station files has none."""
+    return spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+
+
 def _append_new(feed_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(["version_id"])
         if path_exists(spark, feed_path):
-            known = spark.read.parquet(feed_path).select("version_id")
-            fresh = fresh.join(known, "version_id", "left_anti")
+            years = [row.year for row in fresh.select("year").distinct().collect()]
+            known = _stored_feed(spark, feed_path).where(F.col("year").isin(years))
+            fresh = fresh.join(known.select("version_id"), "version_id", "left_anti")
         fresh.select(*FEED_COLUMNS).write.mode("append").partitionBy("year").parquet(feed_path)
 
     return write
@@ -79,7 +86,7 @@ def start_version_feed(
 
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """The feed with ``seq``: each version's rank by time among its object's versions."""
-    feed = spark.read.parquet(feed_path)
+    feed = _stored_feed(spark, feed_path)
     order = Window.partitionBy("object_key").orderBy("last_modified", "version_id")
     return feed.select(
         "version_id",

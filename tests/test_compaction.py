@@ -9,9 +9,9 @@ def brute_natural_key(name):
     for run in re.findall(r"[0-9]+|[^0-9]+", name):
         if run[0].isdigit():
             stripped = run.lstrip("0") or "0"
-            out.append((48, len(stripped), stripped, run))
+            out.append((48, len(stripped), stripped))
         else:
-            out.append((ord(run[0]), 0, run, run))
+            out.append((ord(run[0]), 0, run))
     return out
 
 
@@ -30,6 +30,13 @@ def test_natural_order_matches_python_ordering(spark):
     assert len(got) == len(names)
 
 
+def test_leading_zeros_only_break_ties(spark):
+    names = ["01-b", "1-a", "2-a", "01-a", "10-a", "002-a"]
+    files = spark.createDataFrame([(2024, n, 1) for n in names], "year int, file_name string, version_id bigint")
+    ordered = [r.file_name for r in sorted(file_batches(files, 1).collect(), key=lambda r: r.batch)]
+    assert ordered == ["01-a", "1-a", "01-b", "002-a", "2-a", "10-a"]
+
+
 def test_batches_of_500_keep_every_line(spark, tmp_path):
     n = 1001
     files = spark.createDataFrame(

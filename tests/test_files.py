@@ -44,3 +44,28 @@ def test_missing_folder_lists_nothing_but_reading_it_fails(spark, tmp_path):
     assert list_files(spark, missing).count() == 0
     with pytest.raises(Exception):
         read_lines(spark, [missing]).count()
+
+
+def test_refresh_opens_only_changed_files(spark, tmp_path):
+    import pytest
+
+    from stationlake.plans.jobs import refresh_files
+    from stationlake.sinks.summary_table import SummaryTable
+
+    # Made-up bucket with a space in its path: a changed file, and an old one that is no gzip file.
+    folder = tmp_path / "my bucket" / "2024"
+    folder.mkdir(parents=True)
+    hours = "".join(f"2024 02 28 {h:02d} 1 1 1 1 1 1 1 1\n" for h in range(5))
+    changed, old = folder / "100001-99999-2024.gz", folder / "100002-99999-2024.gz"
+    changed.write_bytes(gzip.compress(hours.encode()))
+    old.write_bytes(b"corrupt")
+    os.utime(changed, (1_709_200_000, 1_709_200_000))  # 29 February 2024, 09:46 UTC
+    os.utime(old, (1_700_000_000, 1_700_000_000))
+    table = SummaryTable(spark, str(tmp_path / "weather"))
+    as_of = "2024-03-01T00:01:00+00:00"
+    assert refresh_files(str(folder.parent), table, as_of) == 1
+    assert [(r.station_id, r.n_records) for r in table.read().collect()] == [("100001-99999", 5)]
+    os.utime(old, (1_709_200_000, 1_709_200_000))
+    with pytest.raises(Exception):
+        refresh_files(str(folder.parent), table, as_of)
+    assert table.read().count() == 1

@@ -114,3 +114,12 @@ def test_plainly_good_lines_always_load(spark):
     wrong = flagged.where("plain AND reason IS NOT NULL").select("line", "reason").collect()
     assert wrong == []
     assert flagged.where("plain").count() > 100
+
+
+def test_line_ending_in_next_line_character_is_malformed(spark):
+    from stationlake.functions import lines as parse
+
+    # Made-up line: U+0085 after the last number is no white space of the format.
+    good = "2024 02 28 00 1 1 1 1 1 1 1 -9999"
+    frame = spark.createDataFrame([(good,), (good + "\u0085",)], "line string")
+    assert [r[0] for r in frame.select(parse.plainly_good()).collect()] == [True, False]

@@ -87,3 +87,29 @@ def test_version_feed_matches_batch_after_restart(spark, data_dir, tmp_path):
     got = sorted(tuple(r) for r in vf.read_feed(spark, feed).collect())
     batch = vf.version_feed(tables.read_listing(spark, str(data_dir / "sf0.001")))
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_old_and_repeated_versions_never_replace_newer_ones(spark, data_dir, tmp_path, one_batch):
+    paths = split_listing(data_dir, str(tmp_path / "staged"), 3)
+    listing_dir = tmp_path / "listing"
+    listing_dir.mkdir()
+    table = seeded_table(spark, data_dir, tmp_path)
+    for i, part in enumerate((2, 0, 1, 0)):
+        os.makedirs(listing_dir, exist_ok=True)
+        (listing_dir / f"again-{i}.parquet").write_bytes(open(paths[part], "rb").read())
+        run_stream(spark, data_dir, str(listing_dir), str(tmp_path / "ck"), table)
+    assert snapshot(table) == one_batch
+
+
+def test_feed_goes_on_after_a_batch_without_station_files(spark, tmp_path):
+    # Made-up listing: a folder marker first, then a station file.
+    when = pd.Timestamp("2024-01-02", tz="UTC")
+    rows = [(1, "isd-lite/data/2024/", when, 0), (2, "isd-lite/data/2024/100001-99999-2024.gz", when, 9)]
+    listing, feed, checkpoint = tmp_path / "listing", str(tmp_path / "feed"), str(tmp_path / "ck")
+    listing.mkdir()
+    for row in rows:
+        frame = pd.DataFrame([row], columns=["version_id", "object_key", "last_modified", "size_bytes"])
+        frame["last_modified"] = frame["last_modified"].astype("datetime64[us, UTC]")
+        frame.to_parquet(listing / f"{row[0]}.parquet", index=False)
+        vf.start_version_feed(vf.listing_stream(spark, str(listing)), feed, checkpoint).awaitTermination()
+    assert [r.version_id for r in vf.read_feed(spark, feed).collect()] == [2]

@@ -75,3 +75,26 @@ def test_rule_violation_fails_before_writing(spark, table):
     with pytest.raises(ValueError, match="station_id_length"):
         table.create(summary(spark, short))
     assert not table.exists() or table.read().count() == 0
+
+
+def test_broken_overwrite_is_replayed(spark, table, monkeypatch):
+    import shutil
+
+    table.create(summary(spark, F1_FILES))
+    whole = SummaryTable(spark, f"{table.path}-whole")
+    whole.create(summary(spark, F1_FILES))
+    only_first = {"100001-99999": F2_FILES["100001-99999"]}
+    whole.upsert(summary(spark, only_first))
+
+    def stops_half_way(self, rows):
+        shutil.rmtree(f"{self.path}/year=2024")  # made by this test
+        raise OSError("executor lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(SummaryTable, "replace_years", stops_half_way)
+        with pytest.raises(OSError):
+            table.upsert(summary(spark, only_first))
+    wanted = sorted(tuple(r) for r in whole.read().collect())
+    assert sorted(tuple(r) for r in table.read().collect()) == wanted
+    table.upsert(summary(spark, only_first))
+    assert sorted(tuple(r) for r in table.read().collect()) == wanted
