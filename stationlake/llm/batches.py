@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from stationlake.sinks.scratch import materialize
 
+# Rows whose texts and results a task holds as Python objects at once.
+SLICE_ROWS = 500
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame, written to the cluster's shared folder and read back.
@@ -21,6 +24,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return materialize(frame, purpose)[0]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, since Python needs a multiple of what Arrow does for the same texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def with_computed(
     frame: DataFrame,
     inputs: list[str],
@@ -41,7 +51,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
+        for batch in in_slices(batches):
             made = compute(*(batch.column(i).to_pylist() for i in places))
             arrays = [pa.array(values, type=kind) for values, kind in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(

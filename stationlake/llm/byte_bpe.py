@@ -29,7 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # From here on, editions of Unicode differ in what is a letter; there the library itself cuts the text.
 UNSETTLED = re.compile("[\u0530-\U0010ffff]")
 # Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 ID = np.dtype("<u4")
 
 

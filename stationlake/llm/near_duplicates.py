@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import stored
+from stationlake.llm.batches import in_slices, stored
 from stationlake.llm.shingles import Shingler, mixed, signature, similarity
 
 # Hundredths of the union that the intersection of two sets has to reach.
@@ -52,7 +52,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
 
     def run(batches):
         shingle = Shingler()
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle(text) for text in batch.column(1).to_pylist()]
             digests = [blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None for found in sets]
             signatures = [signature(found, COORDINATES).tobytes() if len(found) else None for found in sets]
@@ -141,7 +141,7 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
 
     def run(batches):
         shingle = lru_cache(_REMEMBERED_SETS)(Shingler())
-        for batch in batches:
+        for batch in in_slices(batches):
             kept = []
             for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 both, either = similarity(shingle(left), shingle(right))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from stationlake.llm.batches import with_computed
+from stationlake.llm.batches import in_slices, with_computed
 from stationlake.llm.training import bounded_sample, held_out, softmax, temperature
 
 # Texts that the model is fitted on, and words that it has vectors of, at most.
@@ -146,7 +146,7 @@ def _word_vectors(texts: DataFrame) -> WordVectors:
     names = [f"sum{i}" for i in range(SIZE + 1)]
 
     def summed(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             words, sums = neighbour_sums(batch.column(0).to_pylist())
             columns = [pa.array(words, pa.string()), *(pa.array(column) for column in sums.T)]
             yield pa.RecordBatch.from_arrays(columns, names=["word", *names])
@@ -175,7 +175,7 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = TRAINING_ROWS) -
     words = _word_vectors(sample.select("text"))
 
     def pooled(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors = [words.pooled(text).tolist() for text in batch.column(0).to_pylist()]
             arrays = [pa.array(vectors, pa.list_(pa.float32())), batch.column(1), batch.column(2)]
             yield pa.RecordBatch.from_arrays(arrays, names=["pooled", "doc_id", "quality"])

@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 # Chunks between white space whose counts a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
