@@ -4,8 +4,8 @@ Every document is posted under each of its signature's coordinate-value pairs.
 A posting list is kept in the order of the coordinates that follow, so alike
 documents lie side by side, and only stretches that agree in a prefix of those
 coordinates are merged; the rest of a list is skipped. Within a stretch,
-neighbours are paired, and all members with the one that stands in most lists
-and with one drawn by hash: pairs grow with the documents, not with the square
+neighbours are paired, and all members with the one that has most neighbours
+like itself and with one drawn by hash: pairs grow with the documents, not with the square
 of a group. Pairs whose signatures agree in enough coordinates are then
 confirmed on their full shingle sets.
 
@@ -30,7 +30,7 @@ from stationlake.llm.shingles import Shingler, mixed, signature, similarity
 SIMILAR = 85
 COORDINATES = 40
 # Coordinates in which neighbours of a posting list have to agree, and those that order it.
-PREFIX = 3
+PREFIX = 4
 ORDER = 4
 # How many pairs just at the limit may be lost for their signatures.
 MISSED = 0.001
@@ -107,13 +107,15 @@ def _neighbours(posts: DataFrame) -> DataFrame:
     return posts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "stretch long, a long, b long")
 
 
-def _candidates(neighbours: DataFrame) -> DataFrame:
+def _candidates(neighbours: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     """Distinct pairs a < b: neighbours, and each member of a stretch with two chosen ones."""
     members = neighbours.select("stretch", F.explode(F.array("a", "b")).alias("id")).distinct()
-    lists = members.groupBy("id").agg(F.count("*").alias("lists"))
-    members = members.join(lists, "id")
+    beside = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    alike = _agreeing(beside, classes, COORDINATES * similar // 100 - 2)
+    alike = alike.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("alike"))
+    members = members.join(alike, "id", "left").fillna(0, ["alike"])
     chosen = members.groupBy("stretch").agg(
-        F.max(F.struct("lists", F.xxhash64("id").alias("draw"), "id"))["id"].alias("central"),
+        F.max(F.struct("alike", F.xxhash64("id").alias("draw"), "id"))["id"].alias("central"),
         F.max(F.struct(F.xxhash64("stretch", "id").alias("draw"), "id"))["id"].alias("drawn"),
     )
     stars = members.join(chosen, "stretch").select("id", F.explode(F.array("central", "drawn")).alias("other"))
@@ -193,7 +195,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = sketches.where("digest is not null and id is not null").groupBy("digest", "signature")
     classes = stored(classes.agg(F.min("id").alias("id")), "classes")
     neighbours = stored(_neighbours(_posts(classes)), "neighbours")
-    pairs = stored(_agreeing(_candidates(neighbours), classes, match_threshold(similar)), "pairs")
+    pairs = stored(_agreeing(_candidates(neighbours, classes, similar), classes, match_threshold(similar)), "pairs")
     linked = components(_links(pairs, rows, similar))
     groups = classes.select("digest", "id").join(linked, "id", "left")
     groups = groups.select("digest", F.coalesce("component_id", "id").alias("component_id"))
