@@ -105,16 +105,24 @@ def station_gaps(stored: DataFrame) -> DataFrame:
 
     ``n_days``: stored days; ``first_day``/``last_day``: the year's first and
     last stored day; ``longest_gap``: the most consecutive days without a
-    stored row between two stored days of the station, counted in the year of
-    the day that ends the gap (0 when days are contiguous). Rows without a
+    stored row of the station (0 when days are contiguous). A gap between two
+    stored days counts in the year of the day that ends it. The days from a
+    station's last stored day to the last of any station count in the year of
+    the former, so a station that stopped reporting shows. Rows without a
     date are ignored. The window is per station, so its size is the number of
     stored days of one station, never the number of readings.
     """
     days = stored.where(F.col("date").isNotNull()).select("station_id", "date").distinct()
     order = Window.partitionBy("station_id").orderBy("date")
-    gaps = days.withColumn(
-        "gap", F.coalesce(F.datediff("date", F.lag("date").over(order)) - 1, F.lit(0))
+    gaps = days.select(
+        "station_id",
+        "date",
+        F.coalesce(F.datediff("date", F.lag("date").over(order)) - 1, F.lit(0)).alias("gap"),
+        F.lead("date").over(order).isNull().alias("is_last"),
     )
+    newest = stored.agg(F.max("date")).scalar()
+    silent = F.when(F.col("is_last"), F.datediff(newest, "date")).otherwise(0)
+    gaps = gaps.withColumn("gap", F.greatest("gap", silent))
     return gaps.groupBy("station_id", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.min("date").alias("first_day"),
@@ -192,7 +200,11 @@ SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS n_days,
        min(date) AS first_day, max(date) AS last_day, CAST(max(gap) AS INTEGER) AS longest_gap
 FROM (
   SELECT station_id, date,
-         coalesce(date_diff('day', lag(date) OVER (PARTITION BY station_id ORDER BY date), date) - 1, 0) AS gap
+         greatest(
+           coalesce(date_diff('day', lag(date) OVER (PARTITION BY station_id ORDER BY date), date) - 1, 0),
+           CASE WHEN lead(date) OVER (PARTITION BY station_id ORDER BY date) IS NULL
+                THEN date_diff('day', date, (SELECT max(date) FROM daily_weather)) ELSE 0 END
+         ) AS gap
   FROM (SELECT DISTINCT station_id, date FROM daily_weather WHERE date IS NOT NULL) AS d
 ) AS g
 GROUP BY 1, 2

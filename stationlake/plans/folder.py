@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import compaction, history, manifest as mf, quality
+from stationlake.operators import climate, compaction, history, manifest as mf, quality
 from stationlake.operators.checks import violations
 from stationlake.operators.compare import key_conflicts, untouched_rows
 from stationlake.operators.lines import lines_of, malformed, version_line_stats
@@ -39,6 +39,7 @@ AS_OF = "2024-10-15T00:01:00+00:00"
 LOOKBACK = dt.timedelta(hours=24)
 RUN_YEARS = (2024,)
 ALL_YEARS = (2020, 2021, 2022, 2023, 2024)
+RELOADED_YEAR = 2023
 PAST_MOMENT = "2024-10-13T00:00:00+00:00"
 CATCH_UP_RUNS = (
     "2024-10-12T00:01:00+00:00",
@@ -275,17 +276,23 @@ def upsert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def insert_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table after a strict insert of the staged rows' summary.
+def insert_summary(spark: SparkSession, folder: str, hourly: DataFrame | None = None) -> DataFrame:
+    """The stored table after a strict insert of the summary of ``hourly``, by default the staged rows.
 
     Fails, leaving the table unchanged, when any key is already stored.
     """
     configure(spark)
     table = _working_copy(spark, folder, "insert-summary")
-    table.insert(summarise(tables.read_hourly(spark, folder)))
+    table.insert(summarise(tables.read_hourly(spark, folder) if hourly is None else hourly))
     return table.read()
 
 
+def climate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean temperatures against each station's normal for the calendar month."""
+    configure(spark)
+    return climate.climate_anomalies(tables.read_summary(spark, folder))
+
+
 def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and the longest run of missing days per station and year of the stored summary."""
     configure(spark)
@@ -295,11 +302,8 @@ def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def read_station_range(spark: SparkSession, folder: str) -> DataFrame:
     """One station's stored days over a date range, as a dashboard reads them."""
     configure(spark)
-    stored = tables.read_summary(spark, folder)
-    return stored.where(
-        (F.col("station_id") == F.lit(DASHBOARD_STATION))
-        & F.col("date").between(F.lit(DASHBOARD_FIRST_DAY), F.lit(DASHBOARD_LAST_DAY))
-    )
+    table = _working_copy(spark, folder, "dashboard")
+    return table.read_station(DASHBOARD_STATION, DASHBOARD_FIRST_DAY, DASHBOARD_LAST_DAY)
 
 
 # --- Jobs over the bucket ---------------------------------------------------------------
@@ -319,6 +323,47 @@ def refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def refresh_files(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+    """The stored table after the standard daily run on the gzip files below ``bucket``."""
+    configure(spark)
+    table = _working_copy(spark, folder, "refresh-files")
+    jobs.refresh_files(bucket, table, AS_OF, LOOKBACK, RUN_YEARS)
+    return table.read()
+
+
+def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly table after the standard daily run."""
+    listing, lines = _inputs(spark, folder)
+    table = _working_copy(spark, folder, "refresh-monthly")
+    jobs.refresh(listing, lines, table, AS_OF, LOOKBACK, RUN_YEARS)
+    return jobs.store_monthly(table, scratch_path(spark, "monthly"))
+
+
+def reload_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after one of its years was loaded afresh."""
+    listing, lines = _inputs(spark, folder)
+    table = _working_copy(spark, folder, "reload-year")
+    jobs.reload_year(listing, lines, table, RELOADED_YEAR)
+    return table.read()
+
+
+def summary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the stored means moved between the last two daily runs over every year."""
+    listing, lines = _inputs(spark, folder)
+    table = _working_copy(spark, folder, "summary-drift")
+    first, second = CATCH_UP_RUNS[-2:]
+    jobs.refresh_catch_up(listing, lines, table, [first], LOOKBACK, ALL_YEARS)
+    before = _staged(table.read(), "summary-before")
+    jobs.refresh_catch_up(listing, lines, table, [second], LOOKBACK, ALL_YEARS)
+    return climate.summary_drift(before, table.read())
+
+
+def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency and mean speed of the wind by compass point at every station."""
+    listing, lines = _inputs(spark, folder)
+    return climate.wind_rose(jobs.stage_hourly(listing, lines))
+
+
 def refresh_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after a daily run over every year folder."""
     listing, lines = _inputs(spark, folder)

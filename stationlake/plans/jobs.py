@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.dates import utc
 from stationlake.operators import manifest as mf
+from stationlake.operators.climate import monthly_summary, monthly_summary_sql, summary_drift_sql
 from stationlake.operators.compare import diff_summaries
 from stationlake.operators.lines import hourly_rows, lines_of, typed_rows_sql
 from stationlake.operators.manifest import CURRENT_STATION_FILES_SQL
@@ -148,6 +149,36 @@ def refresh(
         remove(table.spark, path)
 
 
+def reload_year(listing: DataFrame, lines: DataFrame, table: SummaryTable, year: int) -> int:
+    """Replaces a stored year by a fresh load from the current station files.
+
+    The next year's files are read too, since they may start with readings of
+    31 December. Everything stored for the year goes, also days that no file
+    supports any more. A malformed line, an impossible date or a rule violation
+    fails the run before the table changes. Returns the rows loaded.
+    """
+    files = mf.current_station_files(listing, [year, year + 1])
+    partials, path = _staged_partials(files, lines, "reload-partials")
+    try:
+        require_parsable(partials)
+        return table.reload_year(year, summary_of(partials))
+    finally:
+        remove(table.spark, path)
+
+
+def store_monthly(table: SummaryTable, path: str) -> DataFrame:
+    """Rolls the stored daily summary up into the monthly table at ``path``, and reads that back.
+
+    Every month follows from the daily table alone, so an interrupted run is
+    simply repeated.
+    """
+    monthly = monthly_summary(table.read()).withColumn("year", F.year("month"))
+    ordered = monthly.repartitionByRange("year", "station_id").sortWithinPartitions("year", "station_id", "month")
+    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("year").parquet(path)
+    return table.spark.read.schema(monthly.schema).parquet(path).drop("year")
+
+
 def refresh_files(
     root: str,
     table: SummaryTable,
@@ -304,8 +335,11 @@ def refresh_catch_up(
     spark = table.spark
     log = log or RunLog(spark, f"{table.path}/_runs", "refresh_catch_up")
     done = log.outcomes()
-    last = max(utc(t) for t in run_times)
-    versions = mf.station_versions(listing).where(F.col("last_modified") <= F.lit(last))
+    first, last = min(map(utc, run_times)), max(map(utc, run_times))
+    # No run takes a version from before the first run's look-back.
+    versions = mf.station_versions(listing).where(
+        mf.changed_after(first, lookback) & (F.col("last_modified") <= F.lit(last))
+    )
     if years is not None:
         versions = versions.where(F.col("year").isin(sorted(set(years))))
     partials, path = materialize(version_partials(versions, lines), "catch-up-partials")
@@ -582,12 +616,12 @@ QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC,
 """)
 
 
-def _catch_up_sql(run_times: Sequence[str], year: int = 2024) -> str:
+def _catch_up_sql(run_times: Sequence[str], years: str = "2024") -> str:
     from stationlake.operators.manifest import STATION_VERSIONS_SQL
 
     parsable = f"""
 SELECT v.* FROM ({STATION_VERSIONS_SQL}) AS v
-WHERE v.year = {year} AND NOT EXISTS (
+WHERE v.year IN ({years}) AND NOT EXISTS (
   SELECT 1 FROM ({typed_rows_sql('SELECT version_id, line FROM obs_lines', 'version_id, ok', strict=False)}) AS p
   WHERE p.version_id = v.version_id AND NOT p.ok)
 """
@@ -617,6 +651,26 @@ REFRESH_CATCH_UP_SQL = _catch_up_sql(
     ]
 )
 
+# How far the stored means moved between the runs of 2024-10-14 and 2024-10-15, over every year folder.
+SUMMARY_DRIFT_SQL = summary_drift_sql(
+    _catch_up_sql(["2024-10-14 00:01:00+00"], "2020, 2021, 2022, 2023, 2024"),
+    _catch_up_sql(["2024-10-14 00:01:00+00", "2024-10-15 00:01:00+00"], "2020, 2021, 2022, 2023, 2024"),
+)
+
+# The monthly table after the daily run.
+REFRESH_MONTHLY_SQL = monthly_summary_sql(REFRESH_SQL)
+
+_RELOADED_SQL = checked_batch_sql(
+    _summary_of_files_sql(f"SELECT * FROM ({CURRENT_STATION_FILES_SQL}) AS cf WHERE year IN (2023, 2024)")
+)
+
+# The stored table after 2023 was loaded afresh.
+RELOAD_YEAR_SQL = f"""
+SELECT * FROM daily_weather WHERE year(date) <> 2023
+UNION ALL
+SELECT * FROM ({_RELOADED_SQL}) AS r WHERE year(date) = 2023
+"""
+
 
 def _backfill_by_year_sql(years: Sequence[int]) -> str:
     real = (

@@ -165,11 +165,39 @@ class SummaryTable:
         finally:
             remove(self.spark, batch_path)
 
+    def reload_year(self, year: int, batch: DataFrame) -> int:
+        """Puts the batch's rows of one year in place of all that is stored for it.
+
+        The whole batch is checked first; its rows of other years are not
+        stored. Returns the number of rows that the year now has.
+        """
+        staged, batch_path = self._staged(batch, "reload-batch")
+        try:
+            own, own_path = materialize(with_partition(staged).where(F.col(PARTITION) == year), "reloaded-year")
+            n_rows = own.count()
+            self.finish_overwrites()
+            self._swaps.record(own_path, f"begun {year}")
+            self._write_year(year, own)
+            self._swaps.record(own_path, "applied")
+            remove(self.spark, own_path)
+            return n_rows
+        finally:
+            remove(self.spark, batch_path)
+
+    def _write_year(self, year: int, rows: DataFrame) -> None:
+        """Overwrites one year's folder, also if there are no rows for it."""
+        _clustered(rows).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
+
     def finish_overwrites(self) -> None:
         """Replays overwrites that broke off, from their staging copies; those stay where they are."""
         for path, status in self._swaps.outcomes().items():
-            if status == "begun":
-                self.replace_years(self.spark.read.schema(STORED_SCHEMA).parquet(path))
+            begun, _, year = status.partition(" ")
+            if begun == "begun":
+                rows = self.spark.read.schema(STORED_SCHEMA).parquet(path)
+                if year:
+                    self._write_year(int(year), rows)
+                else:
+                    self.replace_years(rows)
                 self._swaps.record(path, "applied")
 
     def replace_years(self, rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from stationlake.operators import history, lines, manifest, quality, summary
+from stationlake.operators import climate, history, lines, manifest, quality, summary
 from stationlake.plans import folder, jobs
 from stationlake.streaming import refresh_stream, version_feed
 
@@ -55,6 +55,11 @@ CASES = {
     "backfill_by_year": (folder.backfill_by_year, jobs.BACKFILL_BY_YEAR_SQL),
     "insert_summary": (folder.insert_summary, folder.INSERT_SUMMARY_SQL),
     "station_gaps": (folder.station_gaps, quality.STATION_GAPS_SQL),
+    "reload_year": (folder.reload_year, jobs.RELOAD_YEAR_SQL),
+    "refresh_monthly": (folder.refresh_monthly, jobs.REFRESH_MONTHLY_SQL),
+    "summary_drift": (folder.summary_drift, jobs.SUMMARY_DRIFT_SQL),
+    "climate_anomalies": (folder.climate_anomalies, climate.CLIMATE_ANOMALIES_SQL),
+    "wind_rose": (folder.wind_rose, climate.WIND_ROSE_SQL),
 }
 
 
