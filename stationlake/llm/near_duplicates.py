@@ -107,35 +107,45 @@ def _neighbours(posts: DataFrame) -> DataFrame:
     return posts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "stretch long, a long, b long")
 
 
-def _candidates(neighbours: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
-    """Distinct pairs a < b: neighbours, and each member of a stretch with two chosen ones."""
-    members = neighbours.select("stretch", F.explode(F.array("a", "b")).alias("id")).distinct()
-    beside = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    alike = _agreeing(beside, classes, COORDINATES * similar // 100 - 2)
+def _compared(neighbours: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
+    """Distinct pairs a < b and in how many coordinates their signatures are equal.
+
+    They are the neighbours, and each member of a stretch with two chosen
+    ones; a pair that is both is compared once.
+    """
+    beside = stored(_agreement(_ordered(neighbours), classes), "neighbours-compared")
+    alike = beside.where(F.col("equal") >= COORDINATES * similar // 100 - 2)
     alike = alike.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("alike"))
+    members = neighbours.select("stretch", F.explode(F.array("a", "b")).alias("id")).distinct()
     members = members.join(alike, "id", "left").fillna(0, ["alike"])
     chosen = members.groupBy("stretch").agg(
         F.max(F.struct("alike", F.xxhash64("id").alias("draw"), "id"))["id"].alias("central"),
         F.max(F.struct(F.xxhash64("stretch", "id").alias("draw"), "id"))["id"].alias("drawn"),
     )
-    stars = members.join(chosen, "stretch").select("id", F.explode(F.array("central", "drawn")).alias("other"))
-    pairs = neighbours.select("a", "b").union(stars).where("a != b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stars = members.join(chosen, "stretch").select(F.col("id").alias("a"), F.explode(F.array("central", "drawn")).alias("b"))
+    others = _ordered(stars).join(beside, ["a", "b"], "left_anti")
+    return beside.union(_agreement(others, classes))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of different ids, the smaller one first."""
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame, least: int) -> DataFrame:
-    """The pairs whose signatures are equal in at least ``least`` coordinates."""
+def _agreement(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds ``equal``, the number of coordinates in which the signatures of a pair are equal."""
 
     def run(batches):
         for batch in batches:
             left, right = (
                 np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, COORDINATES) for i in (2, 3)
             )
-            yield batch.select([0, 1]).filter(pa.array((left == right).sum(axis=1) >= least))
+            equal = pa.array((left == right).sum(axis=1), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), equal], names=["a", "b", "equal"])
 
     for name in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}")), name)
-    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long, equal int")
 
 
 def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
@@ -195,7 +205,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = sketches.where("digest is not null and id is not null").groupBy("digest", "signature")
     classes = stored(classes.agg(F.min("id").alias("id")), "classes")
     neighbours = stored(_neighbours(_posts(classes)), "neighbours")
-    pairs = stored(_agreeing(_candidates(neighbours, classes, similar), classes, match_threshold(similar)), "pairs")
+    compared = _compared(neighbours, classes, similar)
+    pairs = stored(compared.where(F.col("equal") >= match_threshold(similar)).select("a", "b"), "pairs")
     linked = components(_links(pairs, rows, similar))
     groups = classes.select("digest", "id").join(linked, "id", "left")
     groups = groups.select("digest", F.coalesce("component_id", "id").alias("component_id"))
