@@ -9,6 +9,10 @@ like itself and with one drawn by hash: pairs grow with the documents, not with
 of a group. Pairs whose signatures agree in enough coordinates are then
 confirmed on their full shingle sets.
 
+That joins most groups, but can miss links, mainly among texts of one template.
+An exact join on the rarest shingles then finds every similar pair that is not
+in one group yet.
+
 Documents with equal sets are one class from the start, so copies never meet.
 """
 
@@ -35,6 +39,9 @@ ORDER = 4
 # How many pairs just at the limit may be lost for their signatures.
 MISSED = 0.001
 _REMEMBERED_SETS = 1000
+# Counters of shingle frequencies; texts that share one only make the order of shingles less apt.
+BUCKETS = 1 << 22
+_BUCKET_SHIFT = np.uint64(42)
 
 
 def match_threshold(similar: int, coordinates: int = COORDINATES) -> int:
@@ -169,6 +176,77 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often each bucket of shingles occurs in the texts: one array of fixed size for any corpus."""
+
+    def run(batches):
+        shingle, counts = Shingler(), np.zeros(BUCKETS, np.int64)
+        for batch in in_slices(batches):
+            for text in batch.column(0).to_pylist():
+                counts[(shingle(text) >> _BUCKET_SHIFT).astype(np.int64)] += 1
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), 10_000):
+            part = used[start : start + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = counted.where("n > 1").toArrow()
+    frequencies = np.ones(BUCKETS, np.uint32)
+    frequencies[counted["bucket"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.uint32).max)
+    return frequencies
+
+
+def _rare_shingles(texts: DataFrame, similar: int) -> DataFrame:
+    """Each text under its rarest shingles, as many as it can lack and still be similar to another.
+
+    ``rest`` is how many of its ``size`` shingles are as common as this one or more so.
+    """
+    frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts))
+
+    def run(batches):
+        shingle = Shingler()
+        for batch in in_slices(batches):
+            found = []
+            for text in batch.column(1).to_pylist():
+                shingles = shingle(text)
+                often = frequencies.value[(shingles >> _BUCKET_SHIFT).astype(np.int64)]
+                lacking = len(shingles) - -(-similar * len(shingles) // 100) + 1
+                found.append((shingles[np.lexsort((shingles, often))][:lacking], len(shingles)))
+            lengths = [len(rare) for rare, _ in found]
+            if not sum(lengths):
+                continue
+            sizes = np.repeat([size for _, size in found], lengths)
+            rest = np.concatenate([size - np.arange(len(rare)) for rare, size in found])
+            owner = pa.array(np.repeat(np.arange(len(found)), lengths))
+            shingles = np.concatenate([rare for rare, _ in found]).view(np.int64)
+            columns = [pa.array(shingles), batch.column(0).take(owner), pa.array(sizes), pa.array(rest)]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "id", "size", "rest"])
+
+    return texts.select("id", "text").mapInArrow(run, "shingle long, id long, size long, rest long")
+
+
+def _across(texts: DataFrame, grouped: DataFrame, similar: int) -> DataFrame:
+    """All pairs of ``grouped`` texts in different components that can be similar enough, by the shingles they share.
+
+    In one order of all shingles, the first that two similar sets share has
+    enough of both sets after it. In the order of their frequency, that holds
+    for few pairs: what a template gives to many texts comes last.
+    """
+    posts = stored(_rare_shingles(texts, similar).join(grouped, "id"), "rare-shingles")
+    # The smaller set of a pair needs more of itself after the shared shingle than the larger one.
+    enough = F.col("rest") * (100 + similar) >= 2 * similar * F.col("size")
+    lists = posts.groupBy("shingle", "component_id").agg(F.count("*").alias("n"), F.max(enough).alias("enough"))
+    lists = lists.groupBy("shingle").agg(
+        F.max(F.struct("n", "component_id"))["component_id"].alias("largest"), F.count("*").alias("n"), F.max("enough").alias("enough")
+    )
+    posts = stored(posts.join(lists.where("n > 1 and enough").select("shingle", "largest"), "shingle"), "mixed-lists")
+    # One text of each pair is outside the list's largest component.
+    outside = posts.where("component_id != largest").alias("x")
+    pairs = outside.join(posts.alias("y"), "shingle").where("x.component_id != y.component_id")
+    pairs = pairs.where((100 + similar) * F.least("x.rest", "y.rest") >= similar * (F.col("x.size") + F.col("y.size")))
+    return _ordered(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each linked id, the smallest id that it reaches.
 
@@ -207,7 +285,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     neighbours = stored(_neighbours(_posts(classes)), "neighbours")
     compared = _compared(neighbours, classes, similar)
     pairs = stored(compared.where(F.col("equal") >= match_threshold(similar)).select("a", "b"), "pairs")
-    linked = components(_links(pairs, rows, similar))
+    links = stored(_links(pairs, rows, similar), "links-of-signatures")
+    linked = components(links)
+    grouped = classes.select("id").distinct().join(linked, "id", "left")
+    grouped = stored(grouped.select("id", F.coalesce("component_id", "id").alias("component_id")), "grouped")
+    missed = stored(_links(stored(_across(rows, grouped, similar), "pairs-across"), rows, similar), "links-across")
+    if not missed.isEmpty():
+        linked = components(links.union(missed))
     groups = classes.select("digest", "id").join(linked, "id", "left")
     groups = groups.select("digest", F.coalesce("component_id", "id").alias("component_id"))
     found = sketches.drop("signature").join(groups, "digest", "left")
