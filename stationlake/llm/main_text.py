@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block of a page becomes a line, and elements
-that never hold an article (menus, forms, adverts, scripts, comments ...)
-become empty ones. Text lengths are summed over a sliding window of lines; the
-sum surges where the article begins and dives to nothing where it ends. What
-stands between is the main text.
+Markup is stripped so that each block becomes a line. Elements beside
+the article (menus, forms, adverts, scripts, comments ...) are left out, and
+those that frame a page part its lines into runs, as do ``article`` and
+``main``. Text lengths are summed over a sliding window of lines; the main text
+begins with the first run in which the sum surges and ends with the last one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from stationlake.llm.batches import with_computed
 WINDOW = 3
 # Text in a window from which on it counts as part of an article, in characters.
 SURGE = 80
+# How many times that a window has to hold on the other side of the ``article`` tags than the longest run.
+OTHER_SIDE = 4
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-z][^>]*>""", re.I | re.S
@@ -33,6 +35,8 @@ _INLINE = frozenset(
 _RAW = frozenset("script style noscript template textarea title svg iframe object select".split())
 _ASIDE = frozenset("head nav aside footer form menu dialog button figure audio video canvas".split())
 _ARTICLE = frozenset("article main".split())
+# Elements that frame a page; others may interrupt an article.
+_FRAME = frozenset("head header nav footer menu".split())
 # Words in a class or id that mark what surrounds an article, and those that do so only as the whole name.
 _MARKED = re.compile(
     r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent
@@ -53,17 +57,18 @@ def _beside(name: str, attributes: str, in_article: bool) -> bool:
     return any(_MARKED.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
 
 
-def lines_of(html: str) -> tuple[list[str], list[bool]]:
-    """The page's blocks as lines of text, empty ones for what stands beside the article.
+def lines_of(html: str) -> tuple[list[str], list[tuple[bool, int]]]:
+    """The page's blocks as lines, without what stands beside the article.
 
-    The second list tells which lines lie in an ``article`` or ``main`` element.
+    The second list tells each line's run: whether it lies in an ``article`` or
+    ``main`` element, and the number of that element or of the frames before it.
     """
-    lines, inside, parts = [], [], []
-    articles = 0
+    lines, runs, parts = [], [], []
+    articles = opened = frames = 0
 
     def end_line() -> None:
         lines.append(" ".join(unescape("".join(parts)).split()))
-        inside.append(articles > 0)
+        runs.append((True, opened) if articles else (False, frames))
         parts.clear()
 
     at, tag = 0, _TAG.search(html)
@@ -74,16 +79,17 @@ def lines_of(html: str) -> tuple[list[str], list[bool]]:
         if name and name not in _INLINE:
             end_line()
         if name in _ARTICLE:
+            opened += not closing and not articles
             articles = max(0, articles - 1) if closing else articles + 1
         elif name and not closing and not attributes.endswith("/") and _beside(name, attributes, articles > 0):
-            if after := _end_of(html, name, at):
+            after = _end_of(html, name, at)
+            if after:
                 at = after
-                lines.extend([""] * WINDOW)
-                inside.extend([articles > 0] * WINDOW)
+                frames += name in _FRAME
         tag = _TAG.search(html, at)
     parts.append(html[at:])
     end_line()
-    return lines, inside
+    return lines, runs
 
 
 def _end_of(html: str, name: str, at: int) -> int:
@@ -102,26 +108,21 @@ def _end_of(html: str, name: str, at: int) -> int:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one blank; empty if the page has none.
 
-    Where the page marks its article, other lines count as empty and any text
-    makes the windows surge. Elsewhere a window has to hold SURGE characters,
-    or the page's fullest window if none does.
+    A run belongs to it if one of its windows holds SURGE characters, or as
+    many as the fullest one of the longest run. ``article`` tags only weigh:
+    runs on the other side of them than the longest need OTHER_SIDE times that.
     """
-    lines, inside = lines_of(html or "")
-    marked = any(line and within for line, within in zip(lines, inside))
-    if marked:
-        lines = [line if within else "" for line, within in zip(lines, inside)]
-    lengths = [len(line) for line in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0))
-    kept, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i
-        elif not total and start is not None:  # the dive after a surge, if there was one
-            if max(sums[start:i]) >= surge:
-                kept += lines[start:i]
-            start = None
-    return " ".join(filter(None, kept))
+    lines, runs = lines_of(html or "")
+    lengths: dict[tuple[bool, int], list[int]] = {}
+    for line, run in zip(lines, runs):
+        lengths.setdefault(run, []).append(len(line))
+    if not lines:
+        return ""
+    fullest = {run: max(sum(of[i : i + WINDOW]) for i in range(len(of))) for run, of in lengths.items()}
+    longest = max(lengths, key=lambda run: sum(lengths[run]))
+    surge = min(SURGE, fullest[longest])
+    surging = {run for run in fullest if fullest[run] >= surge * (1 if run[0] == longest[0] else OTHER_SIDE)}
+    return " ".join(line for line, run in zip(lines, runs) if line and run in surging)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

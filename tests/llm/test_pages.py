@@ -23,6 +23,15 @@ def test_page_without_marked_article():
     assert main_text(html) == " ".join((text * 2 + "End.").split())
 
 
+LONG = "A long paragraph of the article that goes on for a while and says things, one after another."
+
+
+def test_text_outside_of_article_cards():
+    cards = "".join(f"<article><h3>Teaser {i}</h3><p>Read about it.</p></article>" for i in range(40))
+    page = f"<body><article><p>Top teaser</p></article><div><h1>Title</h1>{f'<p>{LONG}</p>' * 9}<p>End.</p></div>{cards}</body>"
+    assert main_text(page) == " ".join(["Title", *[LONG] * 9, "End."])
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>a<b"), (4, "plain"), (5, "<nav>never closed <p>text")]
     pages = spark.createDataFrame(rows, "page_id int, html string").selectExpr("*", "'old' AS text")
