@@ -1,6 +1,6 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block becomes a line. Elements beside
+Markup is stripped so that each block with text becomes a line. Elements beside
 the article (menus, forms, adverts, scripts, comments ...) are left out, and
 those that frame a page part its lines into runs, as do ``article`` and
 ``main``. Text lengths are summed over a sliding window of lines; the main text
@@ -58,7 +58,7 @@ def _beside(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def lines_of(html: str) -> tuple[list[str], list[tuple[bool, int]]]:
-    """The page's blocks as lines, without what stands beside the article.
+    """The page's blocks with text as lines, without what stands beside the article.
 
     The second list tells each line's run: whether it lies in an ``article`` or
     ``main`` element, and the number of that element or of the frames before it.
@@ -67,8 +67,9 @@ def lines_of(html: str) -> tuple[list[str], list[tuple[bool, int]]]:
     articles = opened = frames = 0
 
     def end_line() -> None:
-        lines.append(" ".join(unescape("".join(parts)).split()))
-        runs.append((True, opened) if articles else (False, frames))
+        if line := " ".join(unescape("".join(parts)).split()):
+            lines.append(line)
+            runs.append((True, opened) if articles else (False, frames))
         parts.clear()
 
     at, tag = 0, _TAG.search(html)
@@ -111,6 +112,7 @@ def main_text(html: str | None) -> str:
     A run belongs to it if one of its windows holds SURGE characters, or as
     many as the fullest one of the longest run. ``article`` tags only weigh:
     runs on the other side of them than the longest need OTHER_SIDE times that.
+    Short runs between two that belong to it do so too, if on the longest one's side.
     """
     lines, runs = lines_of(html or "")
     lengths: dict[tuple[bool, int], list[int]] = {}
@@ -122,7 +124,11 @@ def main_text(html: str | None) -> str:
     longest = max(lengths, key=lambda run: sum(lengths[run]))
     surge = min(SURGE, fullest[longest])
     surging = {run for run in fullest if fullest[run] >= surge * (1 if run[0] == longest[0] else OTHER_SIDE)}
-    return " ".join(line for line, run in zip(lines, runs) if line and run in surging)
+    places = [i for i, run in enumerate(runs) if run in surging]
+    between = range(places[0], places[-1])
+    return " ".join(
+        line for i, (line, run) in enumerate(zip(lines, runs)) if run in surging or i in between and run[0] == longest[0]
+    )
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

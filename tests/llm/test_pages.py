@@ -32,6 +32,15 @@ def test_text_outside_of_article_cards():
     assert main_text(page) == " ".join(["Title", *[LONG] * 9, "End."])
 
 
+def test_short_blocks_of_an_article():
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(5))
+    page = (
+        f"<nav>Menu</nav><div><div><h1>Title</h1></div></div><div><p>{LONG}</p></div><div><p>Short.</p></div><table>{rows}</table>"
+        f"<div class='ad'>Buy</div><div><p>{LONG}</p></div><div class='ad'>Buy</div><div><p>End.</p></div><footer>Foot</footer><p>Imprint</p>"
+    )
+    assert main_text(page) == f"Title {LONG} Short. 0 1 2 3 4 {LONG} End."
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>a<b"), (4, "plain"), (5, "<nav>never closed <p>text")]
     pages = spark.createDataFrame(rows, "page_id int, html string").selectExpr("*", "'old' AS text")
