@@ -33,13 +33,15 @@ _INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 _RAW = frozenset("script style noscript template textarea title svg iframe object select".split())
-_ASIDE = frozenset("head nav aside footer form menu dialog button figure audio video canvas".split())
+_ASIDE = frozenset("head nav aside footer form menu dialog button audio video canvas".split())
 _ARTICLE = frozenset("article main".split())
+_ARTICLE_TAG = re.compile(r"<(?:article|main)(?=[\s/>])", re.I)
+_UNSEEN = re.compile(rf"<({'|'.join(sorted(_RAW))})(?=[\s/>]).*?</\1\s*>|<!--.*?-->|<[!?/a-z][^>]*>|\s+", re.I | re.S)
 # Elements that frame a page; others may interrupt an article.
 _FRAME = frozenset("head header nav footer menu".split())
-# Words in a class or id that mark what surrounds an article, and those that do so only as the whole name.
+# First words of a class or id that mark what surrounds an article, and those that do so only as the whole name.
 _MARKED = re.compile(
-    r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent
+    r"""(?:^|\s)(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent
     |notice|newsletter|subscribe|popup|modal|overlay|sidebar|comments?|disqus|replies|respond|share|sharing|social
     |related|recommended|breadcrumbs?|pagination|pager|navbar|navigation|nav|menu|login|signup|widget|masthead)
     (?:$|[\s_-])|(?:^|\s)(?:(?:site|page|main|global|top)[_-])?(?:header|footer)(?:$|\s)""",
@@ -57,6 +59,15 @@ def _beside(name: str, attributes: str, in_article: bool) -> bool:
     return any(_MARKED.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
 
 
+def _holds_article(html: str, start: int, end: int, in_article: bool) -> bool:
+    """Whether a part of the page holds its only ``article``, or most of the text of a page without one elsewhere."""
+    within = len(_ARTICLE_TAG.findall(html, start, end))
+    everywhere = len(_ARTICLE_TAG.findall(html))
+    if in_article or everywhere > within:
+        return False
+    return within == 1 or 2 * len(_UNSEEN.sub("", html[start:end])) > len(_UNSEEN.sub("", html))
+
+
 def lines_of(html: str) -> tuple[list[str], list[tuple[bool, int]]]:
     """The page's blocks with text as lines, without what stands beside the article.
 
@@ -84,7 +95,7 @@ def lines_of(html: str) -> tuple[list[str], list[tuple[bool, int]]]:
             articles = max(0, articles - 1) if closing else articles + 1
         elif name and not closing and not attributes.endswith("/") and _beside(name, attributes, articles > 0):
             after = _end_of(html, name, at)
-            if after:
+            if after and (name in _RAW or name == "head" or not _holds_article(html, at, after, articles > 0)):
                 at = after
                 frames += name in _FRAME
         tag = _TAG.search(html, at)

@@ -41,6 +41,14 @@ def test_short_blocks_of_an_article():
     assert main_text(page) == f"Title {LONG} Short. 0 1 2 3 4 {LONG} End."
 
 
+def test_names_that_only_mention_surroundings():
+    for name in ("layout has-sidebar", "post no-comments", "share-news", "menu"):
+        for element in ("article", "div"):
+            page = f"<div class='{name}'><{element}><p>{LONG}</p></{element}></div><div class='sidebar-left'>Side</div>"
+            assert main_text(page) == LONG
+    assert main_text(f"<article><p>{LONG}</p><figure><img><figcaption>Caption</figcaption></figure></article>") == f"{LONG} Caption"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>a<b"), (4, "plain"), (5, "<nav>never closed <p>text")]
     pages = spark.createDataFrame(rows, "page_id int, html string").selectExpr("*", "'old' AS text")
