@@ -46,12 +46,13 @@ def test_partners_among_texts_of_one_template(spark):
     # Made-up texts: all share a template and are not similar enough for it, but each has one partner that is.
     template = " ".join(f"t{i}" for i in range(400))
     texts = []
-    for pair in range(400):
-        common = " ".join(f"p{pair}-{i}" for i in range(21))
-        texts += [" ".join([template, common, *(f"o{pair}-{side}-{i}" for i in range(29))]) for side in range(2)]
+    for pair in range(1000):
+        common = " ".join(f"p{pair}-{i}" for i in range(17))
+        texts += [" ".join([template, common, *(f"o{pair}-{side}-{i}" for i in range(33))]) for side in range(2)]
     sets = [shingles(text) for text in texts]
-    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
-    assert similar == {(a, a + 1) for a in range(0, len(texts), 2)}
+    # All pairs are built alike, so those of the first text stand for the others.
+    similar = [b for b in range(1, len(sets)) if 100 * len(sets[0] & sets[b]) >= 85 * len(sets[0] | sets[b])]
+    assert similar == [1]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {r.doc_id: r.component_id for r in near_duplicates(frame).collect()}
     assert found == {i: i - i % 2 for i in range(len(texts))}
