@@ -7,6 +7,8 @@ which are small and can be compared.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from stationlake.llm import (
     decontamination,
     language,
     main_text,
+    merkle,
     near_duplicates,
     neighbours,
     personal_data,
@@ -120,3 +123,19 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all others."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, by language, and what it says of a copy in which some texts have changed.
+
+    In the copy, the texts of about a third of the documents are in lower case.
+    """
+    documents = _table(spark, folder, "documents")
+    digest = lambda text: merkle.leaf_digest(*(F.col(name) for name in ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = documents.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), digest(F.when(changed, lowered).otherwise(F.col("text"))).alias("seen"))
+    checked = merkle.verify(merkle.manifest(leaves, "lang", "doc_id"), "seen")
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
