@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from stationlake.llm import (
     byte_bpe,
     decontamination,
+    hard_negatives,
     language,
     main_text,
     merkle,
     near_duplicates,
+    near_vectors,
     neighbours,
     personal_data,
     quality,
@@ -139,3 +141,21 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, scored on components in 256ths.
+
+    The labels of a seventh of the rows are moved on by one, as if they were annotated wrongly.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(finite)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.select("vec_id", label.alias("label"), scaled.alias("vector"))
+    return hard_negatives.mine(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's near copies of the same label: how many there are, and the one to keep."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
