@@ -39,6 +39,8 @@ BUILD_BEAM, BEAM = 32, 64
 ALPHA = 1.2
 # Share of the links of the audited vectors that a search has to find.
 RECALL = 0.97
+# The most that a search is widened for it.
+WIDEST = 8
 _AUDITED = 8
 _BATCH = 256
 _SLICE = 65_536
@@ -59,6 +61,11 @@ class FlatGraph:
         self.medoid = int(np.argmax(self.units @ self.units.mean(axis=0)))
         if links is None:
             self._build()
+        origins, ends = np.nonzero(self.links >= 0)[0], self.links[self.links >= 0]
+        owners, ends = np.append(origins, ends), np.append(ends, origins)
+        order = np.argsort(owners, kind="stable")
+        # The links of all nodes in both directions, one node after the other, and where each one's begin.
+        self.both, self.first = ends[order], np.searchsorted(owners[order], np.arange(len(units) + 1))
 
     def _build(self) -> None:
         """Starts from random links and replaces each node's in two passes by what a search for it finds."""
@@ -141,17 +148,28 @@ class FlatGraph:
         return ids, self._spread(asked, seen, np.hstack(hits), least) if least < np.inf else None
 
     def _spread(self, asked: np.ndarray, seen: np.ndarray, hits: np.ndarray, least: float) -> np.ndarray:
-        """The pairs in range, with all that links between nodes in range add to them."""
-        found, edge = [hits], hits
-        while edge.shape[1]:
-            queries, nodes = np.repeat(edge[0], self.links.shape[1]), self.links[edge[1]].ravel()
+        """The pairs in range, with all that links between nodes in range add to them.
+
+        Links count in both directions here: the centre of a dense group can't link to all that link to it.
+        """
+        found, waiting = [hits], [hits]
+        while waiting:
+            edge = waiting.pop()
+            counts = self.first[edge[1] + 1] - self.first[edge[1]]
+            total = np.cumsum(counts)
+            if edge.shape[1] > 1 and total[-1] > _SLICE * 8:
+                waiting += np.array_split(edge, 2, axis=1)
+                continue
+            ends = np.arange(counts.sum()) + np.repeat(self.first[edge[1]] - total + counts, counts)
+            queries, nodes = np.repeat(edge[0], counts), self.both[ends]
             fresh = ~seen[queries, nodes]
             pairs = np.unique(queries[fresh] * len(self.units) + nodes[fresh])
             queries, nodes = pairs // len(self.units), pairs % len(self.units)
             seen[queries, nodes] = True
             near = _products(asked, queries, self.units, nodes) >= least
-            edge = np.stack([queries[near], nodes[near]])
-            found.append(edge)
+            if near.any():
+                found.append(np.stack([queries[near], nodes[near]]))
+                waiting.append(found[-1])
         return np.hstack(found)
 
     def within(self, asked: np.ndarray, nodes: np.ndarray, similar: float) -> np.ndarray:
@@ -164,7 +182,7 @@ class FlatGraph:
         while True:
             _, pairs = self._nearest(asked, self._starts(nodes), beam, least)
             found = np.count_nonzero(np.isin(pairs[0], audited) & (nodes[pairs[0]] != pairs[1]))
-            if beam >= len(self.units) or found >= RECALL * links:
+            if beam >= min(WIDEST * BEAM, len(self.units)) or found >= RECALL * links:
                 return pairs
             beam = min(2 * beam, len(self.units))
 
