@@ -7,7 +7,7 @@ refuses the batch when any row comes back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.schema import KEY
@@ -20,6 +20,26 @@ RULE_NULL_KEY = "null_key"
 RULE_DUPLICATE = "duplicate_key"
 
 
+def _row_rules() -> list[Column]:
+    """For each rule on single rows, its name where the row breaks it."""
+    length = F.length("station_id")
+    return [
+        F.when(~length.between(MIN_ID_LENGTH, MAX_ID_LENGTH), F.lit(RULE_LENGTH)),
+        F.when(F.col("station_id").isNull() | F.col("date").isNull(), F.lit(RULE_NULL_KEY)),
+    ]
+
+
+def broken_rules() -> Column:
+    """How many rows break a rule on single rows, as an aggregate to observe while they are written."""
+    return F.count(F.coalesce(*_row_rules()))
+
+
+def repeated_keys(batch: DataFrame) -> DataFrame:
+    """Each key held by more than one row, as a violation."""
+    counted = batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return counted.select(F.lit(RULE_DUPLICATE).alias("rule"), *KEY)
+
+
 def violations(batch: DataFrame) -> DataFrame:
     """Every rule violation of a summary batch: ``rule, station_id, date``.
 
@@ -27,27 +47,22 @@ def violations(batch: DataFrame) -> DataFrame:
     ``null_key``: station or date missing. ``duplicate_key``: a key held by
     more than one row, reported once. A row can break several rules.
     """
-    length = F.length("station_id")
-    row_rules = F.array(
-        F.when(~length.between(MIN_ID_LENGTH, MAX_ID_LENGTH), F.lit(RULE_LENGTH)),
-        F.when(F.col("station_id").isNull() | F.col("date").isNull(), F.lit(RULE_NULL_KEY)),
-    )
-    per_row = (
-        batch.select(F.explode(row_rules).alias("rule"), *KEY)
-        .where(F.col("rule").isNotNull())
-    )
-    repeated = (
-        batch.groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.lit(RULE_DUPLICATE).alias("rule"), *KEY)
-    )
-    return per_row.unionByName(repeated)
+    per_row = batch.select(F.explode(F.array(*_row_rules())).alias("rule"), *KEY)
+    return per_row.where(F.col("rule").isNotNull()).unionByName(repeated_keys(batch))
+
+
+def _require_none(found: DataFrame, sample: int) -> None:
+    rows = found.limit(sample).collect()
+    if rows:
+        detail = "; ".join(f"{r.rule} ({r.station_id}, {r.date})" for r in rows)
+        raise ValueError(f"summary batch breaks the table rules: {detail}")
 
 
 def require_valid(batch: DataFrame, sample: int = 5) -> None:
     """Raises with a few examples when the batch breaks a table rule."""
-    found = violations(batch).limit(sample).collect()
-    if found:
-        detail = "; ".join(f"{r.rule} ({r.station_id}, {r.date})" for r in found)
-        raise ValueError(f"summary batch breaks the table rules: {detail}")
+    _require_none(violations(batch), sample)
+
+
+def require_unique(batch: DataFrame, sample: int = 5) -> None:
+    """Raises with a few examples when the batch holds a key more than once."""
+    _require_none(repeated_keys(batch), sample)

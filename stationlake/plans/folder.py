@@ -29,7 +29,7 @@ from stationlake.operators.summary import thin_days as thin
 from stationlake.plans import jobs
 from stationlake.session import configure, scratch_path
 from stationlake.sinks.scratch import is_directory, materialize
-from stationlake.sinks.summary_table import SummaryTable, with_partition
+from stationlake.sinks.summary_table import SummaryTable
 from stationlake.sources import tables
 from stationlake.streaming import refresh_stream as rs
 from stationlake.streaming import version_feed as vf
@@ -59,9 +59,9 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def _working_copy(spark: SparkSession, folder: str, purpose: str) -> SummaryTable:
-    """A writable copy of the folder's stored summary, partitioned by year."""
-    table = SummaryTable(spark, scratch_path(spark, purpose))
-    table.replace_years(with_partition(tables.read_summary(spark, folder)))
+    """A table of its own that starts with the folder's stored summary; only years it changes are written."""
+    table = _new_table(spark, purpose)
+    table.share(tables.table_path(folder, tables.SUMMARY_TABLE))
     return table
 
 

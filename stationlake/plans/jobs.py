@@ -38,6 +38,7 @@ from stationlake.schema import KEY, SUMMARY_COLUMNS
 from stationlake.sinks.run_log import RunLog
 from stationlake.sinks.scratch import materialize, remove
 from stationlake.sinks.summary_table import SummaryTable
+from stationlake.sinks.year_store import YearStore
 from stationlake.sources import files as raw_files
 
 DEFAULT_LOOKBACK = mf.DEFAULT_LOOKBACK
@@ -167,16 +168,21 @@ def reload_year(listing: DataFrame, lines: DataFrame, table: SummaryTable, year:
 
 
 def store_monthly(table: SummaryTable, path: str) -> DataFrame:
-    """Rolls the stored daily summary up into the monthly table at ``path``, and reads that back.
+    """Brings the monthly table at ``path`` up to date with the stored daily summary, and reads it back.
 
-    Every month follows from the daily table alone, so an interrupted run is
-    simply repeated.
+    The monthly table notes from which folders of the daily one each year was
+    rolled up. Only years whose folders have changed since are rolled up again.
     """
-    monthly = monthly_summary(table.read()).withColumn("year", F.year("month"))
-    ordered = monthly.repartitionByRange("year", "station_id").sortWithinPartitions("year", "station_id", "month")
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("year").parquet(path)
-    return table.spark.read.schema(monthly.schema).parquet(path).drop("year")
+    daily = table.store.version()
+    monthly = YearStore(table.spark, path, monthly_summary(table.read([], daily)).schema, "month")
+    before = monthly.version()
+    source = {str(year): folders for year, folders in daily.years.items()}
+    changed = [int(year) for year in source.keys() | before.note.keys() if source.get(year) != before.note.get(year)]
+    if changed or not before.complete:
+        rows = monthly_summary(table.read(changed, daily)).withColumn("year", F.year("month"))
+        ordered = rows.repartitionByRange("year", "station_id").sortWithinPartitions("year", "station_id", "month")
+        before = monthly.write(ordered, before, changed, source)
+    return monthly.read(version=before)
 
 
 def refresh_files(

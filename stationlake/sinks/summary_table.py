@@ -1,42 +1,30 @@
-"""The stored daily summary: a Parquet table partitioned by year.
+"""The stored daily summary: a Parquet table kept by year, with the rules of a keyed table.
 
-Files live under ``<path>/year=<yyyy>/``, with ``year`` the calendar year of
-``date``. Reads always return the fixed 23 columns in order, with the
-partition column hidden, and a filter on years prunes whole folders.
-
-Writes keep the semantics of a keyed database table without a database:
+Reads always return the fixed 23 columns in order. Writes keep the semantics of
+a database table without a database:
 
 * :meth:`SummaryTable.insert` is insert-only. The batch is checked against
   the table rules and against the stored keys of the years it touches; any
   violation or existing key fails the whole write before a file is written.
 * :meth:`SummaryTable.upsert` replaces whole rows of stored keys (NULLs
   included), inserts new keys and deletes nothing. Only the years present in
-  the batch's dates are read and rewritten. The merged years are first
-  written to a staging path in the shared folder, which is noted beside the
-  table, and then swapped in with a dynamic partition overwrite. An overwrite
-  that broke off, perhaps after old files were gone, is replayed from the
-  staging copy before the next read or write.
+  the batch's dates are read and rewritten.
 
-One writer at a time: the table has no transaction log.
+Every write is one new version of the table (see :mod:`stationlake.sinks.year_store`):
+readers see it whole or not at all, and a write that stopped is just repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stationlake.operators.checks import require_valid
+from stationlake.operators.checks import broken_rules, require_unique, require_valid
 from stationlake.schema import KEY, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from stationlake.sinks.run_log import RunLog
-from stationlake.sinks.scratch import materialize, path_exists, remove
-
-PARTITION = "year"
-STORED_SCHEMA = T.StructType(
-    SUMMARY_SCHEMA.fields + [T.StructField(PARTITION, T.IntegerType(), True)]
-)
+from stationlake.sinks.scratch import materialize, remove
+from stationlake.sinks.year_store import PARTITION, Version, YearStore
 
 
 def with_partition(df: DataFrame) -> DataFrame:
@@ -64,29 +52,22 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        # The staging copies of overwrites, each "begun" and then "applied".
-        self._swaps = RunLog(spark, f"{self.path}/_swaps", "replace_years")
+        self.store = YearStore(spark, self.path, SUMMARY_SCHEMA)
 
     # Reading -------------------------------------------------------------
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows, optionally only of some years (whole folders pruned)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        self.finish_overwrites()
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
-        if years is not None:
-            stored = stored.where(F.col(PARTITION).isin(sorted(set(years))))
-        return stored.select(*SUMMARY_COLUMNS)
+        return self.store.version().complete > 0
+
+    def read(self, years: Iterable[int] | None = None, version: Version | None = None) -> DataFrame:
+        """The stored rows, optionally only of some years (other folders are not opened) or of an older version."""
+        return self.store.read(years, version)
 
     def read_station(self, station_id: str, first_day, last_day) -> DataFrame:
         """One station's rows over an inclusive date range, as a dashboard reads them.
 
-        The years of the range prune partitions; the station and date filters
-        reach the Parquet scan.
+        Only the years of the range are opened; the station and date filters
+        reach the Parquet scan, which skips row groups that lack the station.
         """
         years = range(first_day.year, last_day.year + 1)
         return self.read(years).where(
@@ -96,20 +77,24 @@ class SummaryTable:
 
     # Writing -------------------------------------------------------------
 
-    def _rows_per_year(self, batch: DataFrame) -> dict[int, int]:
-        """Rows of a validated batch per year of its dates, in one small job."""
-        rows = batch.groupBy(F.year("date").alias("y")).count().collect()
-        return {r.y: r["count"] for r in rows if r.y is not None}
+    def _staged(self, batch: DataFrame, purpose: str) -> tuple[DataFrame, str, int, list[int]]:
+        """The batch written once to the shared folder and checked: rows, path, their number and their years.
 
-    def _staged(self, batch: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-        """The batch written once to the shared folder, then checked."""
-        staged, path = materialize(batch.select(*SUMMARY_COLUMNS), purpose)
+        What a row shows on its own is counted while it is written; only the
+        search for repeated keys reads the batch again.
+        """
+        seen = Observation()
+        years = F.collect_set(F.year("date")).alias("years")
+        watched = batch.select(*SUMMARY_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n"), years, broken_rules().alias("broken"))
+        staged, path = materialize(watched, purpose)
         try:
-            require_valid(staged)
+            if seen.get["broken"]:
+                require_valid(staged)
+            require_unique(staged)
         except Exception:
             remove(self.spark, path)
             raise
-        return staged, path
+        return staged, path, seen.get["n"], sorted(seen.get["years"])
 
     def create(self, batch: DataFrame) -> int:
         """Writes a new table from a batch; fails if the table already exists."""
@@ -117,26 +102,29 @@ class SummaryTable:
             raise FileExistsError(f"summary table already exists at {self.path}")
         return self.insert(batch)
 
+    def share(self, path: str) -> None:
+        """Starts this table with the rows of the summary at ``path``, which is neither copied nor changed.
+
+        Writes go to this table alone, so jobs can be tried on stored data.
+        """
+        self.store.share(path)
+
     def insert(self, batch: DataFrame) -> int:
         """Appends a batch, failing without writing if any of its keys is stored.
 
         Returns the number of rows written.
         """
-        staged, path = self._staged(batch, "insert-batch")
+        before = self.store.version()
+        staged, path, n_rows, years = self._staged(batch, "insert-batch")
         try:
-            self.finish_overwrites()
-            per_year = self._rows_per_year(staged)
-            years = sorted(per_year)
-            if self.exists() and years:
-                conflicts = staged.join(self.read(years).select(*KEY), KEY, "left_semi")
+            if before.years.keys() & set(years):
+                conflicts = staged.join(self.read(years, before).select(*KEY), KEY, "left_semi")
                 found = conflicts.select(*KEY).limit(5).collect()
                 if found:
                     detail = ", ".join(f"({r.station_id}, {r.date})" for r in found)
                     raise KeyConflictError(f"keys already stored: {detail}")
-            _clustered(with_partition(staged)).write.mode("append").partitionBy(
-                PARTITION
-            ).parquet(self.path)
-            return sum(per_year.values())
+            self.store.write(_clustered(with_partition(staged)), before)
+            return n_rows
         finally:
             remove(self.spark, path)
 
@@ -146,24 +134,15 @@ class SummaryTable:
         Stored rows without a batch row stay as they are; nothing is deleted.
         Returns the number of batch rows applied.
         """
-        staged, batch_path = self._staged(batch, "upsert-batch")
+        before = self.store.version()
+        staged, path, n_rows, years = self._staged(batch, "upsert-batch")
         try:
-            per_year = self._rows_per_year(staged)
-            years = sorted(per_year)
-            if not years:
-                return 0
-            kept = self.read(years).join(staged.select(*KEY), KEY, "left_anti")
-            merged = kept.unionByName(staged)
-            merged_staged, merged_path = materialize(
-                with_partition(merged), "upsert-merged", partition_by=[PARTITION]
-            )
-            self._swaps.record(merged_path, "begun")
-            self.replace_years(merged_staged)
-            self._swaps.record(merged_path, "applied")
-            remove(self.spark, merged_path)
-            return sum(per_year.values())
+            if n_rows:
+                kept = self.read(years, before).join(staged.select(*KEY), KEY, "left_anti")
+                self.store.write(_clustered(with_partition(kept.unionByName(staged))), before, years)
+            return n_rows
         finally:
-            remove(self.spark, batch_path)
+            remove(self.spark, path)
 
     def reload_year(self, year: int, batch: DataFrame) -> int:
         """Puts the batch's rows of one year in place of all that is stored for it.
@@ -171,44 +150,15 @@ class SummaryTable:
         The whole batch is checked first; its rows of other years are not
         stored. Returns the number of rows that the year now has.
         """
-        staged, batch_path = self._staged(batch, "reload-batch")
+        before = self.store.version()
+        staged, path, _, _ = self._staged(batch, "reload-batch")
         try:
-            own, own_path = materialize(with_partition(staged).where(F.col(PARTITION) == year), "reloaded-year")
-            n_rows = own.count()
-            self.finish_overwrites()
-            self._swaps.record(own_path, f"begun {year}")
-            self._write_year(year, own)
-            self._swaps.record(own_path, "applied")
-            remove(self.spark, own_path)
-            return n_rows
+            own = with_partition(staged).where(F.col(PARTITION) == year)
+            after = self.store.write(_clustered(own), before, [year])
+            return self.read([year], after).count()
         finally:
-            remove(self.spark, batch_path)
-
-    def _write_year(self, year: int, rows: DataFrame) -> None:
-        """Overwrites one year's folder, also if there are no rows for it."""
-        _clustered(rows).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
-
-    def finish_overwrites(self) -> None:
-        """Replays overwrites that broke off, from their staging copies; those stay where they are."""
-        for path, status in self._swaps.outcomes().items():
-            begun, _, year = status.partition(" ")
-            if begun == "begun":
-                rows = self.spark.read.schema(STORED_SCHEMA).parquet(path)
-                if year:
-                    self._write_year(int(year), rows)
-                else:
-                    self.replace_years(rows)
-                self._swaps.record(path, "applied")
+            remove(self.spark, path)
 
     def replace_years(self, rows: DataFrame) -> None:
-        """Overwrites exactly the year folders present in ``rows``.
-
-        ``rows`` carries the ``year`` partition column; other years are kept.
-        """
-        (
-            _clustered(rows.select(*SUMMARY_COLUMNS, PARTITION))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
+        """Replaces exactly the years present in ``rows``, which carries the ``year`` column; others are kept."""
+        self.store.write(_clustered(rows.select(*SUMMARY_COLUMNS, PARTITION)), self.store.version(), None)
