@@ -29,9 +29,14 @@ def _row_rules() -> list[Column]:
     ]
 
 
+def first_broken_rule() -> Column:
+    """The name of the first rule on single rows that a row breaks, or NULL."""
+    return F.coalesce(*_row_rules())
+
+
 def broken_rules() -> Column:
     """How many rows break a rule on single rows, as an aggregate to observe while they are written."""
-    return F.count(F.coalesce(*_row_rules()))
+    return F.count(first_broken_rule())
 
 
 def repeated_keys(batch: DataFrame) -> DataFrame:

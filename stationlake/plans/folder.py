@@ -32,6 +32,7 @@ from stationlake.sinks.scratch import is_directory, materialize
 from stationlake.sinks.summary_table import SummaryTable
 from stationlake.sources import tables
 from stationlake.streaming import refresh_stream as rs
+from stationlake.streaming import summary_history as sh
 from stationlake.streaming import version_feed as vf
 
 # Standard run parameters.
@@ -347,6 +348,16 @@ def reload_year(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def summary_history(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """Every value the daily summary ever had with the time it was valid, from the files that landed below ``landing``."""
+    listing, _ = _inputs(spark, folder)
+    store = sh.history_store(spark, scratch_path(spark, "history"))
+    work = scratch_path(spark, "history-stream")
+    stream = sh.landed_lines(spark, landing)
+    sh.start_history_stream(stream, listing, store, f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return sh.summary_periods(store.read())
+
+
 def summary_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the stored means moved between the last two daily runs over every year."""
     listing, lines = _inputs(spark, folder)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -126,6 +126,13 @@ class YearStore:
             remove(self.spark, f"{self.path}/{folder}")
             raise
 
+    def compact(self, most: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Puts the files of each year with more than ``most`` folders together; ``arrange`` adds and sorts by ``year``."""
+        base = self.version()
+        crowded = [year for year, folders in base.years.items() if len(folders) > most]
+        if crowded:
+            self.write(arrange(self.read(crowded, base)), base, crowded, base.note)
+
     def share(self, path: str) -> Version:
         """Starts the store with the rows of another Parquet table, which stays as it is and is not copied."""
         found = self.spark.read.schema(self.schema).parquet(path).agg(F.collect_set(F.year(self.day)).alias("years")).first()

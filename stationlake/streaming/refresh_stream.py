@@ -23,18 +23,35 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.dates import utc
 from stationlake.operators.lines import lines_of, malformed
 from stationlake.operators.partials import damaged, summary_of, version_partials
 from stationlake.schema import KEY, VALUE_COLUMNS
-from stationlake.sinks.scratch import materialize, path_exists, remove
+from stationlake.sinks.scratch import materialize, remove
 from stationlake.sinks.summary_table import SummaryTable
+from stationlake.sinks.year_store import PARTITION, YearStore
 from stationlake.streaming.version_feed import station_version_rows
 
 
-WRITERS_SCHEMA = "station_id string, date date, version struct<last_modified: timestamp, version_id: bigint>"
+# The version that last wrote each key of the table.
+WRITERS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField(
+            "version",
+            T.StructType([T.StructField("last_modified", T.TimestampType()), T.StructField("version_id", T.LongType())]),
+        ),
+    ]
+)
+
+
+def last_writers(table: SummaryTable) -> YearStore:
+    """The state of the stream beside its table: one row per key that it wrote, kept by year."""
+    return YearStore(table.spark, f"{table.path}/_writers", WRITERS_SCHEMA)
 
 
 def newest_per_key(per_version: DataFrame, versions: DataFrame) -> DataFrame:
@@ -45,15 +62,10 @@ def newest_per_key(per_version: DataFrame, versions: DataFrame) -> DataFrame:
     return ranked.groupBy(*KEY).agg(pick.alias("row")).select(*KEY, "row.*")
 
 
-def not_outdated(rows: DataFrame, writers_path: str) -> DataFrame:
+def not_outdated(rows: DataFrame, writers: DataFrame) -> DataFrame:
     """The rows whose key no newer version has written."""
-    spark = rows.sparkSession
-    if not path_exists(spark, writers_path):
-        return rows
-    written = spark.read.schema(WRITERS_SCHEMA).parquet(writers_path)
-    last = written.groupBy(*KEY).agg(F.max("version").alias("last"))
     fresh = F.col("last").isNull() | (F.col("version") >= F.col("last"))
-    return rows.join(last, KEY, "left").where(fresh).drop("last")
+    return rows.join(writers.withColumnRenamed("version", "last"), KEY, "left").where(fresh).drop("last")
 
 
 def apply_versions(
@@ -74,15 +86,21 @@ def apply_versions(
         )
         good = partials.join(bad, "version_id", "left_anti")
         per_version = summary_of(good, ("version_id",))
-        writers_path = f"{table.path}/_writers"
-        rows = not_outdated(newest_per_key(per_version, versions), writers_path)
-        batch, batch_path = materialize(rows, f"stream-batch-{epoch_id}")
+        newest, newest_path = materialize(newest_per_key(per_version, versions), f"stream-newest-{epoch_id}")
         try:
-            applied = table.upsert(batch.drop("version"))
-            batch.select(*KEY, "version").write.mode("append").parquet(writers_path)
+            # Only the state of the years that this micro-batch touches is read and written.
+            writers = last_writers(table)
+            before = writers.version()
+            years = newest.agg(F.collect_set(F.year("date")).alias("years")).first().years
+            known = writers.read(years, before)
+            fresh = not_outdated(newest, known)
+            applied = table.upsert(fresh.drop("version"))
+            written = fresh.select(*KEY, "version")
+            state = known.join(written, KEY, "left_anti").union(written).withColumn(PARTITION, F.year("date"))
+            writers.write(state.repartitionByRange(PARTITION, *KEY), before, years)
             return applied
         finally:
-            remove(spark, batch_path)
+            remove(spark, newest_path)
     finally:
         remove(spark, path)
 

@@ -95,7 +95,7 @@ def test_query_matches_sql(spark, data_dir, name, scale):
     except duckdb.Error:
         expected = None
     if expected is None:
-        with pytest.raises(Exception):
+        with pytest.raises(Exception, match="table rules|malformed line|impossible date|keys already stored"):
             query(spark, str(path)).collect()
     else:
         assert _bag(query(spark, str(path)).collect()) == expected
