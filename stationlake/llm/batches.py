@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from stationlake.sinks.scratch import materialize
 
+# Rows that Spark hands to Python at once. Its own default is ten times as many, which for
+# long texts takes hundreds of megabytes in the executor and as much in Python.
+ARROW_ROWS = 1000
 # Rows whose texts and results a task holds as Python objects at once.
 SLICE_ROWS = 500
 
@@ -21,9 +24,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     Later steps neither compute it again nor depend on the executors that did,
     and its size is known when they are planned.
     """
+    limit_batches(frame)
     return materialize(frame, purpose)[0]
 
 
+def limit_batches(frame: DataFrame) -> None:
+    """Sets the session to pass at most ``ARROW_ROWS`` rows at once, or fewer if it does so already."""
+    conf, name = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= ARROW_ROWS:
+        conf.set(name, ARROW_ROWS)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches in parts, since Python needs a multiple of what Arrow does for the same texts."""
     for batch in batches:
@@ -43,6 +54,7 @@ def with_computed(
     batches, which takes the values of the ``inputs`` as lists and returns one
     list per result. Rows are neither dropped nor reordered.
     """
+    limit_batches(frame)
     taken = {field.name.lower() for field in results}
     kept = [i for i, field in enumerate(frame.schema.fields) if field.name.lower() not in taken]
     places = [[name.lower() for name in frame.columns].index(name.lower()) for name in inputs]

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.batches import in_slices, stored
+from stationlake.llm.links import components
 from stationlake.llm.shingles import Shingler, mixed, signature, similarity
 
 # Hundredths of the union that the intersection of two sets has to reach.
@@ -42,6 +43,7 @@ _REMEMBERED_SETS = 1000
 # Counters of shingle frequencies; texts that share one only make the order of shingles less apt.
 BUCKETS = 1 << 22
 _BUCKET_SHIFT = np.uint64(42)
+_PART = 1024
 
 
 def match_threshold(similar: int, coordinates: int = COORDINATES) -> int:
@@ -177,23 +179,39 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
-    """How often each bucket of shingles occurs in the texts: one array of fixed size for any corpus."""
+    """How often each bucket of shingles occurs in the texts: one array of fixed size for any corpus.
 
-    def run(batches):
+    Each task counts in an array, whose parts are then added up, one part in one task.
+    """
+    kind = "part int, counts binary"
+
+    def count(batches):
         shingle, counts = Shingler(), np.zeros(BUCKETS, np.int64)
         for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
                 counts[(shingle(text) >> _BUCKET_SHIFT).astype(np.int64)] += 1
-        used = np.flatnonzero(counts)
-        for start in range(0, len(used), 10_000):
-            part = used[start : start + 10_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["bucket", "n"])
+        yield from _counter_parts(dict(enumerate(counts.reshape(-1, _PART))))
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        yield from _counter_parts(sums)
+
+    summed = texts.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
+    frequencies = np.ones((BUCKETS // _PART, _PART), np.uint32)
+    for part, counts in zip(*(column.to_pylist() for column in summed.columns)):
+        frequencies[part] = np.maximum(np.frombuffer(counts, np.uint32), 1)
+    return frequencies.ravel()
 
-    counted = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counted = counted.where("n > 1").toArrow()
-    frequencies = np.ones(BUCKETS, np.uint32)
-    frequencies[counted["bucket"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.uint32).max)
-    return frequencies
+
+def _counter_parts(counts: dict[int, np.ndarray]):
+    """The parts of an array of counters that aren't all zero, as Arrow batches."""
+    used = [(part, np.minimum(n, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()) for part, n in counts.items() if n.any()]
+    for start in range(0, len(used), 256):
+        parts, values = zip(*used[start : start + 256])
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(values, pa.binary())], names=["part", "counts"])
 
 
 def _rare_shingles(texts: DataFrame, similar: int) -> DataFrame:
@@ -247,28 +265,6 @@ def _across(texts: DataFrame, grouped: DataFrame, similar: int) -> DataFrame:
     return _ordered(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """For each linked id, the smallest id that it reaches.
-
-    Every id takes the smallest among itself and its neighbours, and links are
-    redrawn between what was taken, until none is left.
-    """
-    links = stored(links.select("a", "b").where("a != b"), "links")
-    labels = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component_id", F.col("id"))
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        taken = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("taken")), "components")
-        labels = labels.join(taken, labels["component_id"] == taken["a"], "left").select(
-            "id", F.coalesce("taken", "component_id").alias("component_id")
-        )
-        for name in "ab":
-            new = taken.select(F.col("a").alias(name), F.col("taken").alias(f"new_{name}"))
-            links = links.join(new, name)
-        links = links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        links = stored(links.where("a != b").distinct(), "links")
-    return labels
-
-
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
     """One row per document: the key, ``n_shingles``, ``component_id`` and ``kept``.
 

@@ -22,7 +22,7 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class Shingler:
     """Turns texts into shingle sets; remembers the hashes of words between texts."""
 
-    REMEMBERED = 500_000
+    REMEMBERED = 100_000
 
     def __init__(self, size: int = SHINGLE_WORDS):
         self.size, self.words = size, {}

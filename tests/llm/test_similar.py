@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from stationlake.llm.near_duplicates import components, near_duplicates
+from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.neighbours import nearest
 
 
@@ -58,12 +58,6 @@ def test_partners_among_texts_of_one_template(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
-def test_components_of_a_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
-    found = {r.id: r.component_id for r in components(links).collect()}
-    assert found == {i: 0 for i in range(41)} | {90: 90, 91: 90}
-
-
 def test_neighbours_against_all_products(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(1500, 16)) * draw.uniform(0.5, 2, (1500, 1))
