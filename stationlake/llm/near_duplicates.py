@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.batches import in_slices, stored
 from stationlake.llm.links import components
-from stationlake.llm.shingles import Shingler, mixed, signature, similarity
+from stationlake.llm.shingles import mixed, shingle_set, signature, similarity
 
 # Hundredths of the union that the intersection of two sets has to reach.
 SIMILAR = 85
@@ -60,9 +60,8 @@ def _sketches(documents: DataFrame) -> DataFrame:
     """Size, digest and signature of each document's shingle set; no digest for an empty one."""
 
     def run(batches):
-        shingle = Shingler()
         for batch in in_slices(batches):
-            sets = [shingle(text) for text in batch.column(1).to_pylist()]
+            sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
             digests = [blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None for found in sets]
             signatures = [signature(found, COORDINATES).tobytes() if len(found) else None for found in sets]
             columns = [batch.column(0), [len(found) for found in sets], digests, signatures]
@@ -161,7 +160,7 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
     def run(batches):
-        shingle = lru_cache(_REMEMBERED_SETS)(Shingler())
+        shingle = lru_cache(_REMEMBERED_SETS)(shingle_set)
         for batch in in_slices(batches):
             kept = []
             for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
@@ -186,10 +185,10 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     kind = "part int, counts binary"
 
     def count(batches):
-        shingle, counts = Shingler(), np.zeros(BUCKETS, np.int64)
+        counts = np.zeros(BUCKETS, np.int64)
         for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
-                counts[(shingle(text) >> _BUCKET_SHIFT).astype(np.int64)] += 1
+                counts[(shingle_set(text) >> _BUCKET_SHIFT).astype(np.int64)] += 1
         yield from _counter_parts(dict(enumerate(counts.reshape(-1, _PART))))
 
     def add(batches):
@@ -222,11 +221,10 @@ def _rare_shingles(texts: DataFrame, similar: int) -> DataFrame:
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts))
 
     def run(batches):
-        shingle = Shingler()
         for batch in in_slices(batches):
             found = []
             for text in batch.column(1).to_pylist():
-                shingles = shingle(text)
+                shingles = shingle_set(text)
                 often = frequencies.value[(shingles >> _BUCKET_SHIFT).astype(np.int64)]
                 lacking = len(shingles) - -(-similar * len(shingles) // 100) + 1
                 found.append((shingles[np.lexsort((shingles, often))][:lacking], len(shingles)))

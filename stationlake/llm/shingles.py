@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 SHINGLE_WORDS = 5
 _LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
@@ -19,34 +18,25 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-class Shingler:
-    """Turns texts into shingle sets; remembers the hashes of words between texts."""
-
-    REMEMBERED = 100_000
-
-    def __init__(self, size: int = SHINGLE_WORDS):
-        self.size, self.words = size, {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        """The sorted hashes of the text's distinct shingles.
-
-        Words are what ASCII white space separates, with A-Z in lower case. A
-        text of fewer words than a shingle is one shingle; one without words
-        has none.
-        """
-        found = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
-        if not found:
-            return np.zeros(0, np.uint64)
-        if len(self.words) > self.REMEMBERED:
-            self.words.clear()
-        for word in set(found).difference(self.words):
-            self.words[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        hashes = np.fromiter(map(self.words.__getitem__, found), np.uint64, len(found))
-        size = min(self.size, len(found))
-        rolled = np.full(len(found) - size + 1, size, np.uint64)
-        for place in range(size):
-            rolled = rolled * _STEP + hashes[place : place + len(rolled)]
-        return np.unique(mixed(rolled))
+def shingle_set(text: str | None) -> np.ndarray:
+    """The sorted hashes of the text's distinct shingles.
+
+    Words are what ASCII white space separates, with A-Z in lower case. A
+    text of fewer words than a shingle is one shingle; one without words
+    has none.
+    """
+    found = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
+    if not found:
+        return np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+    size = min(SHINGLE_WORDS, len(found))
+    rolled = np.full(len(found) - size + 1, size, np.uint64)
+    for place in range(size):
+        rolled *= _STEP
+        rolled += hashes[place : place + len(rolled)]
+    rolled = mixed(rolled)
+    rolled.sort()
+    return rolled[np.append(True, rolled[1:] != rolled[:-1])]
 
 
 def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
