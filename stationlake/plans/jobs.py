@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import utc
@@ -313,13 +314,23 @@ def rebuild_as_of(listing: DataFrame, lines: DataFrame, moment: str | dt.datetim
     """The daily summary of every year as the bucket stood at ``moment``.
 
     Each station file contributes its newest version written by then,
-    skipping versions with a line that does not parse.
+    skipping versions with a line that does not parse. Only a file's newest
+    version is parsed at first, and an older one only where that is damaged.
     """
-    versions = mf.station_versions(listing).where(F.col("last_modified") <= F.lit(utc(moment)))
-    partials, _ = materialize(version_partials(versions, lines), "rebuild-partials")
-    clean = _clean_versions(partials, versions)
-    chosen = latest_clean_versions(versions, clean, moment)
-    return summary_of(partials.join(chosen.select("version_id"), "version_id", "left_semi"))
+    seen = mf.station_versions(listing).where(F.col("last_modified") <= F.lit(utc(moment)))
+    newest_first = Window.partitionBy("object_key").orderBy(F.desc("last_modified"), F.desc("version_id"))
+    ranked, _ = materialize(seen.withColumn("age", F.row_number().over(newest_first)), "rebuild-versions")
+    tried, age, parts = ranked.where("age = 1"), 1, []
+    while not tried.isEmpty():
+        partials, _ = materialize(version_partials(tried, lines), "rebuild-partials")
+        bad = unparsable(partials).select("version_id")
+        parts.append(partials.join(bad, "version_id", "left_anti"))
+        age += 1
+        files = tried.join(bad, "version_id", "left_semi").select("object_key")
+        tried, _ = materialize(ranked.where(F.col("age") == age).join(files, "object_key", "left_semi"), "rebuild-older")
+    if not parts:
+        parts = [version_partials(tried, lines)]
+    return summary_of(reduce(DataFrame.union, parts))
 
 
 def refresh_catch_up(
