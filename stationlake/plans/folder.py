@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import climate, compaction, history, manifest as mf, quality
+from stationlake.operators import climate, compaction, history, manifest as mf, quality, series
 from stationlake.operators.checks import violations
 from stationlake.operators.compare import key_conflicts, untouched_rows
 from stationlake.operators.lines import lines_of, malformed, version_line_stats
@@ -294,6 +294,33 @@ def climate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return climate.climate_anomalies(tables.read_summary(spark, folder))
 
 
+def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Frost, summer and warm days, tropical nights and the longest runs per station and year."""
+    configure(spark)
+    return series.climate_indices(tables.read_summary(spark, folder))
+
+
+def _current_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every current station file, parsed once for reports that use them more than once."""
+    listing, lines = _inputs(spark, folder)
+    return _staged(jobs.stage_hourly(listing, lines), "current-hours")
+
+
+def rain_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain per station as events with duration, total and peak."""
+    return series.rain_events(_current_hours(spark, folder))
+
+
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """A regular hourly series per station, with short gaps filled."""
+    return series.hourly_series(_current_hours(spark, folder))
+
+
+def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside a station's usual range for the time of year."""
+    return series.suspect_readings(_current_hours(spark, folder))
+
+
 def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and the longest run of missing days per station and year of the stored summary."""
     configure(spark)

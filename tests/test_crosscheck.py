@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from stationlake.operators import climate, history, lines, manifest, quality, summary
+from stationlake.operators import climate, history, lines, manifest, quality, series, summary
 from stationlake.plans import folder, jobs
 from stationlake.streaming import refresh_stream, version_feed
 
@@ -60,6 +60,10 @@ CASES = {
     "summary_drift": (folder.summary_drift, jobs.SUMMARY_DRIFT_SQL),
     "climate_anomalies": (folder.climate_anomalies, climate.CLIMATE_ANOMALIES_SQL),
     "wind_rose": (folder.wind_rose, climate.WIND_ROSE_SQL),
+    "climate_indices": (folder.climate_indices, series.CLIMATE_INDICES_SQL),
+    "rain_events": (folder.rain_events, series.RAIN_EVENTS_SQL),
+    "hourly_series": (folder.hourly_series, series.HOURLY_SERIES_SQL),
+    "suspect_readings": (folder.suspect_readings, series.SUSPECT_READINGS_SQL),
 }
 
 
