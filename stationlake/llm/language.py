@@ -8,7 +8,6 @@ probabilities are calibrated by a temperature on rows set aside.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +20,15 @@ from stationlake.llm.training import bounded_sample, held_out, softmax, temperat
 
 # Texts that the model is fitted on, at most.
 TRAINING_ROWS = 4_000
+# Texts of each language in that sample, if it has as many, so that rare ones are learned too.
+LEAST_OF_A_LANGUAGE = 40
 UNKNOWN = "und"
 BINS = 1 << 15
 _SIZES = (1, 2, 3)
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -57,7 +61,7 @@ class LanguageModel:
         return self.vector(ngram_counts(text)) @ self.weights + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         chances = softmax(self.logits(text)[None] / self.temperature)[0]
         best = int(np.argmax(chances))
@@ -113,15 +117,15 @@ def fit(
 
 
 def train(documents: DataFrame, bound: int = TRAINING_ROWS) -> LanguageModel:
-    """Fits a model on about ``bound`` labelled texts that are not held out.
+    """Fits a model on about ``bound`` labelled texts that are not held out, and a few more of rare languages.
 
     Rows without language, or whose text has no letter, teach nothing.
     """
     labelled = documents.select("doc_id", "text", "lang").where(
         ~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    rows = bounded_sample(labelled, "doc_id", bound).select("text", "lang", "doc_id").collect()
-    rows = sorted((row for row in rows if _LETTER.search(row.text)), key=lambda row: (row.doc_id, row.text, row.lang))
+    rows = bounded_sample(labelled, "doc_id", bound, "lang", LEAST_OF_A_LANGUAGE).select("text", "lang", "doc_id").collect()
+    rows = sorted((row for row in rows if has_letter(row.text)), key=lambda row: (row.doc_id, row.text, row.lang))
     return fit([row.text for row in rows], [row.lang for row in rows])
 
 

@@ -14,10 +14,31 @@ def held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
-    """About ``bound`` of the rows at most, chosen by a hash of the key; all if there are fewer."""
-    share = min(1.0, bound / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+def bounded_sample(rows: DataFrame, key: str, bound: int, kind: str | None = None, least: int = 0) -> DataFrame:
+    """About ``bound`` of the rows at most, chosen by a hash of the key; all if there are fewer.
+
+    With a column ``kind``, about ``least`` rows of each kind are taken even if
+    its share of the bound is smaller.
+    """
+    if kind is None:
+        return rows.where(_drawn(key, F.lit(_share(bound, rows.count()))))
+    sizes = {row[kind]: row["count"] for row in rows.groupBy(kind).count().collect()}
+    common = _share(bound, sum(sizes.values()))
+    rare = {name: _share(least, count) for name, count in sizes.items() if _share(least, count) > common}
+    share = F.lit(common)
+    for name, own in rare.items():
+        share = F.when(F.col(kind) == name, own).otherwise(share)
+    return rows.where(_drawn(key, share))
+
+
+def _share(wanted: int, count: int) -> float:
+    return min(1.0, wanted / max(count, 1))
+
+
+def _drawn(key: str, share: Column) -> Column:
+    """Whether a key's hash lies in the first part of its range; fine enough for a share of any size."""
+    whole = 1 << 52
+    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(whole)) < share * whole
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -58,7 +58,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     one with an id has their payload. ``captured_at`` is the time of capture,
     by default that of writing.
     """
-    time = F.date_format(F.current_timestamp() if captured_at is None else captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    time = F.to_utc_timestamp(F.current_timestamp() if captured_at is None else captured_at, F.current_timezone())
+    time = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"), time.alias("time"))
     rows = rows.withColumn("digest", F.sha1(F.col("payload").cast("binary")))
     copies = rows.where(F.octet_length("payload") >= revisit_from).groupBy("digest")

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from stationlake.llm import language, quality
-from stationlake.llm.training import held_out
+from stationlake.llm.training import bounded_sample, held_out
 
 # Made-up syllables of two languages.
 SYLLABLES = {"xa": ["the", "ing", "er", "on", "st"], "xb": ["ñar", "ció", "los", "que", "ez"]}
@@ -25,7 +25,7 @@ def test_language_of_held_out_texts(spark):
     model = language.train(frame)
     tested = language.identify(frame.where(held_out("doc_id")), model)
     assert tested.count() > 40 and tested.where("lang_pred = lang and score between 0.5 and 1").count() >= 0.95 * tested.count()
-    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("½ ²",)], "text string")
     assert {tuple(r)[1:] for r in language.identify(odd, model).collect()} == {("und", 0.0)}
     nothing = language.identify(frame, language.train(frame.limit(0)))
     assert nothing.select("lang_pred").distinct().collect()[0][0] == "und"
@@ -41,3 +41,14 @@ def test_quality_of_held_out_texts(spark):
     assert odd.where(F.col("score").between(0, 1)).count() == 2
     assert quality.train(frame, labels.limit(0)) is None
     assert quality.score_quality(frame, None).where("score = 0.5 and predicted = 1").count() == frame.count()
+
+
+def test_samples_of_large_tables_and_rare_kinds(spark, monkeypatch):
+    from stationlake.llm import training
+
+    rows = spark.range(200_000).withColumn("kind", F.when(F.col("id") % 20_000 == 0, "rare").otherwise("common"))
+    sizes = {row.kind: row["count"] for row in bounded_sample(rows, "id", 1000, "kind", 50).groupBy("kind").count().collect()}
+    assert sizes["rare"] == 10 and 800 < sizes["common"] < 1200
+    # A share as small as for fifty billion rows still draws some.
+    share = training._share(4000, 50_000_000_000)
+    assert 0 < rows.where(training._drawn("id", F.lit(share * 1e5))).count() < 4000 and share > 0
