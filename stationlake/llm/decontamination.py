@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from stationlake.llm.batches import with_computed
+from stationlake.session import scratch_path
+from stationlake.sinks.scratch import materialize
 
 WINDOW = 10
 # Share of a document's words in hits from which on the whole document goes.
 MAX_COVERAGE = 0.5
-# Test items are read by the driver: all of them in bytes, and words in one automaton.
-MAX_ITEM_BYTES = 64_000_000
+# Words of test items in one automaton, on average; more are searched for in blocks.
 AUTOMATON_WORDS = 200_000
 
 # Upper-case letters become lower-case; ASCII characters that are no letter or digit, blanks.
@@ -33,6 +34,7 @@ _FOLD = bytes(
     for byte in range(256)
 )
 _WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")
+_WORD_IN_SQL = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -144,20 +146,45 @@ def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ItemAu
     return ItemAutomaton(items, window)
 
 
-def _read_items(items: DataFrame, key: str, text: str) -> list[tuple[tuple[str | None, str], ...]]:
-    """The items in groups of at most AUTOMATON_WORDS words, or one item."""
-    rows = items.select(F.col(key).cast("string"), F.col(text)).where(F.col(text).isNotNull())
-    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"test items hold {size} bytes; at most {MAX_ITEM_BYTES} can be searched for at once")
-    groups, room = [], 0
-    for name, value in sorted(set(map(tuple, rows.collect())), key=lambda row: (row[0] or "", row[1])):
-        if (count := len(words_of(value))) > room or not groups:
-            groups.append([])
-            room = AUTOMATON_WORDS
-        groups[-1].append((name, value))
-        room -= count
-    return [tuple(group) for group in groups]
+def _collected(items: DataFrame) -> tuple[tuple[str | None, str], ...]:
+    """One block of items, which fits the driver and a task."""
+    return tuple(sorted(set(map(tuple, items.collect())), key=lambda row: (row[0] or "", row[1])))
+
+
+def _search(items: tuple[tuple[str | None, str], ...], window: int, texts: list[str | None]) -> list[tuple[set[int], set]]:
+    """Hit places and items of each text."""
+    automaton = _automaton(items, window)
+    return [automaton.hits(words_of(text)) for text in texts]
+
+
+def _hits_by_block(frame: DataFrame, items: DataFrame, text: str, window: int, blocks: int) -> DataFrame:
+    """Digest, hit places and items of every text with hits, from one search for each block of items.
+
+    A task holds the automaton of one block only, however many items there are.
+    """
+    spark = frame.sparkSession
+    block = F.pmod(F.xxhash64("name", "item"), F.lit(blocks)).alias("block")
+    parted, _ = materialize(items.select("name", "item", block).repartition("block"), "items", ["block"])
+    texts = frame.select(F.sha2(F.col(text), 256).alias("digest"), F.col(text).alias("searched")).where("searched is not null")
+    results = [StructField("places", ArrayType(LongType())), StructField("names", ArrayType(StringType()))]
+    path = scratch_path(spark, "hits")
+    for number in range(blocks):
+        part = _collected(parted.where(F.col("block") == number).select("name", "item"))
+
+        def compute(values, part=part):
+            found = _search(part, window, values)
+            return [[sorted(places) for places, _ in found], [list(names) for _, names in found]]
+
+        hits = with_computed(texts, ["searched"], results, lambda compute=compute: compute)
+        hits.where(F.size("places") > 0).drop("searched").write.parquet(f"{path}/block={number}")
+    # Copies of a text have equal hits in each block, so a set holds at most one entry a block.
+    kind = "digest string, places array<bigint>, names array<string>"
+    return (
+        spark.read.schema(kind)
+        .parquet(path)
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_set("places")).alias("_places"), F.flatten(F.collect_set(F.array_sort("names"))).alias("_names"))
+    )
 
 
 def _without(text: str, places: set[int]) -> str:
@@ -186,37 +213,36 @@ def find_passages(
     an occurrence of ``window`` consecutive words of an item, or of a whole
     item of fewer words. With ``cut``, ``text`` comes back without the hit
     words. NULL and empty texts have no words; items without text or words are
-    nowhere; an item without id hits but is not listed.
+    nowhere; an item without id hits but is not listed. Any number of items is
+    searched for: those beyond AUTOMATON_WORDS in blocks, one after another.
     """
-    groups = _read_items(items, key, text)
-
-    def prepare():
-        def compute(texts):
-            words = [words_of(value) for value in texts]
-            found = [(set(), set()) for _ in texts]
-            for group in groups:
-                automaton = _automaton(group, window)
-                for row, (places, names) in zip(words, found):
-                    more, others = automaton.hits(row)
-                    places |= more
-                    names |= others
-            made = [
-                [len(row) for row in words],
-                [len(places) for places, _ in found],
-                [sorted(name for name in names if name is not None) for _, names in found],
-            ]
-            if cut:
-                made.append([_without(t, places) if places else t for t, (places, _) in zip(texts, found)])
-            return made
-
-        return compute
-
+    items = items.select(F.col(key).cast("string").alias("name"), F.col(text).alias("item")).where("item is not null")
+    words = items.agg(F.sum(F.regexp_count("item", F.lit(_WORD_IN_SQL)))).first()[0] or 0
     results = [
         StructField("n_words", LongType()),
         StructField("n_hit", LongType()),
         StructField("item_ids", ArrayType(StringType())),
+        *[StructField(text, StringType())] * cut,
     ]
-    return with_computed(frame, [text], results + [StructField(text, StringType())] * cut, prepare)
+
+    def described(texts: list[str | None], found: list[tuple[set[int], set]]) -> list[list]:
+        made = [
+            [len(words_of(value)) for value in texts],
+            [len(places) for places, _ in found],
+            [sorted(name for name in names if name is not None) for _, names in found],
+        ]
+        return made + [[_without(t, places) if places else t for t, (places, _) in zip(texts, found)]] * cut
+
+    if words <= AUTOMATON_WORDS:
+        block = _collected(items)
+        return with_computed(frame, [text], results, lambda: lambda texts: described(texts, _search(block, window, texts)))
+    hits = _hits_by_block(frame, items, text, window, -(-words // AUTOMATON_WORDS))
+    joined = frame.join(hits, F.sha2(frame[text], 256) == hits["digest"], "left").drop(hits["digest"])
+
+    def merge(texts, places, names):
+        return described(texts, [(set(at or ()), set(of or ())) for at, of in zip(places, names)])
+
+    return with_computed(joined, [text, "_places", "_names"], results, lambda: merge).drop("_places", "_names")
 
 
 def decontaminate(frame: DataFrame, items: DataFrame, max_coverage: float = MAX_COVERAGE, **options) -> DataFrame:

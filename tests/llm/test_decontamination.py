@@ -1,5 +1,6 @@
 import random
 
+from stationlake.llm import decontamination
 from stationlake.llm.decontamination import ItemAutomaton, decontaminate, find_passages, words_of
 
 
@@ -38,3 +39,15 @@ def test_passages_are_found_and_cut(spark):
     left = {r.doc_id: r.text for r in decontaminate(documents, items).collect()}
     assert left == {1: f"{before} ! After.", 2: before, 3: None, 5: rows[4][1]}
     assert find_passages(documents, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_many_items_are_searched_for_in_blocks(spark, monkeypatch):
+    draw = random.Random(3)
+    line = lambda size: " ".join(draw.choice("abcdefgh") for _ in range(size))
+    items = spark.createDataFrame([(i, line(draw.randint(1, 9))) for i in range(40)] + [(None, line(6))], "item_id long, text string")
+    texts = [line(draw.randint(0, 40)) for _ in range(60)] + ["x y z", "", None]
+    documents = spark.createDataFrame([(i, text, "own") for i, text in enumerate(texts + texts[:20])], "doc_id int, text string, digest string")
+    found = lambda: sorted(map(str, find_passages(documents, items, window=4, cut=True).collect()))
+    whole = found()
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 30)
+    assert found() == whole and any("n_hit=0" not in row for row in whole)
