@@ -1,6 +1,7 @@
 import random
 from base64 import b32encode
 from hashlib import sha1
+from time import process_time
 
 from stationlake.llm import web_archive
 from stationlake.llm.main_text import extract_main_text, main_text
@@ -49,6 +50,22 @@ def test_names_that_only_mention_surroundings():
     assert main_text(f"<article><p>{LONG}</p><figure><img><figcaption>Caption</figcaption></figure></article>") == f"{LONG} Caption"
 
 
+def test_surroundings_without_marks():
+    links = "".join(f"<div><a href='/{name}'>{name}</a></div>" for name in ("Home", "Sport", "Politics"))
+    for menu in (links, "<div>Home</div><div>Sport</div><div>Politics</div>", f"<ul><li>{links}</li></ul>"):
+        for imprint in ("<div>Imprint</div>", "<p>Copyright 2020</p>", "<p><a href='/'>Contact us</a></p>"):
+            page = f"<body>{menu}<div><h1>Title</h1><p>By me</p><p>{LONG}</p><p>Short.</p><p>{LONG}</p><p>End.</p></div>{imprint}"
+            assert main_text(page) == f"Title By me {LONG} Short. {LONG} End."
+
+
+def test_long_pages_take_time_in_proportion():
+    block = f"<div class='ad'>Buy<div><p>{LONG}</p></div>"
+    for page in (f"<div>{block}</div>" * 8000, f"{block}</div>" * 8000, "<script>" * 100_000, f"<div><p>{LONG}</p></div>" * 8000):
+        start = process_time()
+        main_text(page)
+        assert process_time() - start < 5
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>a<b"), (4, "plain"), (5, "<nav>never closed <p>text")]
     pages = spark.createDataFrame(rows, "page_id int, html string").selectExpr("*", "'old' AS text")
