@@ -1,5 +1,6 @@
 import random
 import re
+from time import monotonic
 
 from stationlake.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 
@@ -24,7 +25,7 @@ def valid(kind, value):
 def test_fixed_spans_equal_a_plain_search(spark):
     draw = random.Random(7)
     # Made-up texts and identifiers, none of them real.
-    texts = [None, "", "1.2.3.4.5.6.7.8", "a@b.c_d@e.f", "4111 1111-1111 1111", "é +1 (555) 010-9999.", "300.1.2.3.4", "7" * 3000]
+    texts = [None, "", "1.2.3.4.5.6.7.8", "a@b.c_d@e.f", "4111 1111-1111 1111", "é +1 (555) 010-9999.", "300.1.2.3.4", "7" * 3000, "é 1.2.3.4 a@b.c " * 450]
     for letters, size in (("ab1234..@@_-+ ()é😀9", 60), ("0123456789  --", 40)):
         texts += ["".join(draw.choice(letters) for _ in range(size)) for _ in range(500)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -51,3 +52,20 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert texts[50] == "Call now. Phone: <PHONE> or write" and texts[0] == "Some words. Phone: <PHONE> and more"
     assert texts[51] == rows[-2][1]
     assert mask_personal_data(frame.limit(0)).count() == 0
+
+
+def test_secrets_by_the_name_they_are_assigned_to(spark):
+    # Made-up keys, none of them real.
+    key = "0f3a" * 10
+    rows = [(1, f'é token = "{key}" end'), (2, f"API_KEY={key}; x"), (3, f"commit {key} and = {key}"), (4, 'token = "none"'), (5, f'TOKEN: {key.upper()}')]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    learned = {r.doc_id: [tuple(s) for s in r.learned] for r in find_personal_data(frame).collect()}
+    assert learned == {1: [(11, 4, 51)], 2: [(8, 4, 48)], 3: [], 4: [], 5: [(7, 4, 47)]}
+    assert mask_personal_data(frame).where("doc_id = 1").first().text == 'é token = "<SECRET>" end'
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    frame = spark.createDataFrame([(1, "12 words " * 100_000)], "doc_id long, text string")
+    start = monotonic()
+    assert find_personal_data(frame).first().fixed == []
+    assert monotonic() - start < 60
