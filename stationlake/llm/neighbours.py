@@ -7,12 +7,14 @@ candidate and is compared exactly. Windows widen until vectors as near as the
 best ones found would have been candidates already, so a query in a dense
 region stops early. Widening only adds the new ends of each window.
 
-Vectors are indexed in blocks and queries come in chunks; a task holds one of
-each, so neither the index nor the queries have to fit one machine.
+Vectors are indexed in blocks, one in a task: each is moved and indexed once.
+The queries go to every block and pass through it batch by batch, so neither the
+index nor the queries have to fit one machine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -20,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.llm.batches import limit_batches
+
 NEIGHBOURS = 20
 BLOCK = 16_384
-CHUNK = 512
 PROJECTIONS = 32
 # Half a window's width for a radius of one, and how often a vector at that radius then collides.
 WIDTH = 1.4
@@ -95,20 +98,42 @@ class ProjectionIndex:
             radius = min(radius * _WIDEN, farthest) if len(places) == count else radius * _WIDEN
 
 
-def _search_cell(cell: pa.Table, count: int) -> pa.Table:
-    """The queries of one chunk against the vectors of one block."""
-    queries = np.asarray(cell.column("is_query"))
-    ids = np.asarray(cell.column("id"))
-    vectors = np.array(cell.column("vector").combine_chunks().flatten()).reshape(len(ids), -1)
-    found = ([], [], [])
-    if queries.any() and not queries.all():
-        index, block = ProjectionIndex(vectors[~queries]), ids[~queries]
-        for own, query in zip(ids[queries].tolist(), vectors[queries]):
-            places, products = index.search(query, block, own, count)
-            for column, values in zip(found, (np.full(len(places), own), block[places], products)):
-                column.append(values)
-    kinds = (("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64))
-    return pa.table({name: np.concatenate(c).astype(kind) if c else np.zeros(0, kind) for (name, kind), c in zip(kinds, found)})
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The rows' ids and vectors as a matrix, for each length of vector. Of rows that repeat an id, the first counts."""
+    ids = rows.column("id").to_numpy()
+    first = np.append(True, ids[1:] != ids[:-1])[: len(ids)]
+    lengths = rows.column("length").to_numpy()
+    for length in np.unique(lengths[first]).tolist():
+        places = np.flatnonzero(first & (lengths == length))
+        vectors = rows.column("vector").take(pa.array(places)).combine_chunks().flatten()
+        yield length, ids[places], vectors.to_numpy(zero_copy_only=False).reshape(len(places), length)
+
+
+def _search_block(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Indexes the vectors of a block, which come first, and searches it for each query after them."""
+    waiting, indexes, last = [], None, None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        indexed = int(np.count_nonzero(~rows.column("is_query").to_numpy()))
+        waiting.append(rows.slice(0, indexed))
+        queries = rows.slice(indexed)
+        if last is not None:  # a query that the batch before has had already
+            queries = queries.filter(pa.array(queries.column("id").to_numpy() != last))
+        if not len(queries):
+            continue
+        last = queries.column("id")[-1].as_py()
+        if indexes is None:
+            block = pa.concat_tables(waiting)
+            indexes = {length: (ProjectionIndex(vectors), ids) for length, ids, vectors in _by_length(block)}
+        waiting = []
+        for length, asking, vectors in _by_length(queries):
+            if length in indexes:
+                index, ids = indexes[length]
+                found = [index.search(query, ids, own, count) for own, query in zip(asking.tolist(), vectors)]
+                owners = np.repeat(asking, [len(places) for places, _ in found])
+                places, products = (np.concatenate(column) for column in zip(*found))
+                columns = [pa.array(column) for column in (owners, ids[places], products)]
+                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
 
 def nearest(
@@ -120,7 +145,8 @@ def nearest(
     rows of its own key; equal scores go to the smaller key. Rows without key
     and vectors that are NULL, zero, or hold NULL or a number that isn't finite
     take no part, nor do vectors of another length than the query's. A query
-    with fewer than ``count`` candidates gets all of them.
+    with fewer than ``count`` candidates gets all of them. Of rows that repeat a
+    key, the one with the smallest vector counts, among queries too.
     """
 
     def usable(frame: DataFrame) -> DataFrame:
@@ -128,21 +154,16 @@ def nearest(
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return frame.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
+    limit_batches(vectors)
     vectors, queries = usable(vectors), usable(queries)
-    blocks, chunks = max(1, ceil(vectors.count() / BLOCK)), max(1, ceil(queries.count() / CHUNK))
-
-    def dealt(frame: DataFrame, own: str, parts: int, other: str, others: int, is_query: bool) -> DataFrame:
-        """The rows in one part of their own kind, once for every part of the other."""
-        frame = frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        frame = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return frame.select("block", "chunk", F.size("vector").alias("length"), "id", "vector", F.lit(is_query).alias("is_query"))
-
-    cells = dealt(vectors, "block", blocks, "chunk", chunks, False).union(
-        dealt(queries, "chunk", chunks, "block", blocks, True)
-    )
-    found = cells.groupBy("block", "chunk", "length").applyInArrow(
-        lambda cell: _search_cell(cell, count), "query_id long, vec_id long, score double"
-    )
+    blocks = max(1, ceil(vectors.count() / BLOCK))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    columns = ["block", "id", "vector", F.size("vector").alias("length"), "is_query"]
+    rows = vectors.withColumns({"block": own, "is_query": F.lit(False)}).select(*columns)
+    rows = rows.union(queries.withColumn("is_query", F.lit(True)).withColumn("block", every).select(*columns))
+    rows = rows.repartitionById(blocks, "block").sortWithinPartitions("is_query", "id", "vector")
+    found = rows.mapInArrow(lambda batches: _search_block(batches, count), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from stationlake.llm import neighbours
 from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.neighbours import nearest
 
@@ -81,3 +82,27 @@ def test_neighbours_against_all_products(spark):
     few = nearest(frame.where("vec_id < 3"), frame.where("vec_id = 0")).collect()
     assert {r.vec_id for r in few} == {1, 2}
     assert nearest(frame.limit(0), frame).count() == 0
+
+
+def test_neighbours_over_several_blocks_and_repeated_rows(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(300, 8))
+    rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
+    other = [(i, draw.normal(size=3).tolist()) for i in range(300, 330)]  # another model's vectors
+    frame = spark.createDataFrame((rows + other) * 2, "vec_id long, embedding array<double>").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    try:
+        found = nearest(frame, frame.where("vec_id % 20 = 0"), count=400).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    got = {}
+    for row in sorted(found, key=lambda row: (row.query_id, row.rank)):
+        got.setdefault(row.query_id, []).append(row.vec_id)
+    assert set(got) == set(range(0, 330, 20))
+    for query, ids in got.items():
+        if query >= 300:
+            assert sorted(ids) == [i for i in range(300, 330) if i != query]
+        else:  # all candidates, since there are fewer than asked for
+            products = vectors @ vectors[query]
+            assert ids == [i for i in np.lexsort((np.arange(300), -products)) if i != query]
