@@ -5,15 +5,17 @@ line breaks, so files appear whole or not at all. Pages with equal payloads
 are stored once; the others become revisits. Each archive read back gives a run
 of captures sorted by URL key and time. The runs are dealt out by ranges of
 those keys, and each task merges its part of all runs with a loser tree.
+Archives are read as streams, one record at a time, whatever their size.
 """
 
 from __future__ import annotations
 
-import gzip
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from io import BytesIO
+from io import BufferedReader, RawIOBase
+from itertools import groupby
+from math import ceil
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from stationlake.llm.batches import stored
 
 RECORD_END = "\r\n\r\n"
-# Records in an archive, at most; a reader takes whole archives.
+# Records in an archive, at most; a reader sorts the captures of one, without their payloads.
 ARCHIVE_RECORDS = 5000
+# Captures that a task merges, about.
+RANGE_CAPTURES = 200_000
 CAPTURE = (
     "url_key string, captured_at string, page_id long, url string, record_type string, refers_to long,"
     " payload_bytes long, payload_digest string, archive string, record_at long"
@@ -100,7 +104,7 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
-def _fields(stream: gzip.GzipFile) -> dict[str, str]:
+def _fields(stream: BufferedReader) -> dict[str, str]:
     """Header lines up to the empty one, by name."""
     fields = {}
     while (line := stream.readline()) not in (b"\r\n", b""):
@@ -114,10 +118,37 @@ def _page(identity: str | None) -> int | None:
     return int(number) if number else None
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], int, bytes]]:
-    """Each record's place, headers, full payload length and the payload that it holds."""
-    with gzip.GzipFile(fileobj=BytesIO(archive)) as stream:
+class _Joined(RawIOBase):
+    """The bytes of an archive that Spark hands over in parts, without the separators between them."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.rest, self.taken = parts, memoryview(b""), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.taken
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self.rest:
+            part = next(self.parts, None)
+            self.rest = memoryview(b"" if part is None else part + RECORD_END.encode())
+        size = min(len(buffer), len(self.rest))
+        buffer[:size], self.rest = self.rest[:size], self.rest[size:]
+        self.taken += size
+        return size
+
+
+def read_records(parts: Iterator[bytes]) -> Iterator[tuple[int, dict[str, str], int, bytes]]:
+    """Each record's place, headers, full payload length and the payload that it holds.
+
+    ``parts`` are the archive's bytes, split at every ``RECORD_END``.
+    """
+    with BufferedReader(_Joined(parts)) as stream:
         while version := stream.readline():
+            if version == b"\r\n":  # what a payload's own line break leaves at the end
+                continue
             at = stream.tell() - len(version)
             if not version.startswith(b"WARC/"):
                 raise ValueError(f"no record begins at byte {at} of the archive")
@@ -138,24 +169,26 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def run(batches):
-        for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                captures = []
-                for at, fields, full, payload in read_records(content.as_py()):
-                    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                    kind, url = fields["warc-type"], fields.get("warc-target-uri")
-                    if kind == "response" and b32encode(sha1(payload).digest()).decode() != digest:
-                        raise ValueError(f"the payload at byte {at} of {name} is damaged")
-                    page, original = _page(fields["warc-record-id"]), _page(fields.get("warc-refers-to"))
-                    captures.append((url_key(url), fields["warc-date"], page, url, kind, original, full, digest, name, at))
-                captures.sort(key=_order)
-                columns = zip(*captures) if captures else [[]] * len(schema)
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+        parts = (part for batch in batches for part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for name, own in groupby(parts, lambda part: part[0]):
+            captures = []
+            for at, fields, full, payload in read_records(content for _, content in own):
+                digest = fields["warc-payload-digest"].removeprefix("sha1:")
+                kind, url = fields["warc-type"], fields.get("warc-target-uri")
+                if kind == "response" and b32encode(sha1(payload).digest()).decode() != digest:
+                    raise ValueError(f"the payload at byte {at} of {name} is damaged")
+                page, original = _page(fields["warc-record-id"]), _page(fields.get("warc-refers-to"))
+                captures.append((url_key(url), fields["warc-date"], page, url, kind, original, full, digest, name, at))
+            captures.sort(key=_order)
+            columns = zip(*captures) if captures else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
     schema = pa.schema(
         [(field.split()[0], pa.int64() if field.split()[1] == "long" else pa.string()) for field in CAPTURE.split(",")]
     )
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    # A gzip file is never split, so its parts arrive in order in one task.
+    archives = spark.read.option("lineSep", RECORD_END).option("pathGlobFilter", "*.gz").text(path)
+    archives = archives.select("_metadata.file_path", F.col("value").cast("binary"))
     return archives.mapInArrow(run, CAPTURE)
 
 
@@ -217,7 +250,9 @@ def merge_captures(captures: DataFrame) -> DataFrame:
         merged = [entry[-1] for entry in LoserTree([sorted(part) for part in runs.values()])]
         yield from rows.take(pa.array(merged, pa.int64())).combine_chunks().to_batches()
 
-    ranged = captures.repartitionByRange("url_key", "captured_at", "page_id")
+    ranges, usual = ceil(captures.count() / RANGE_CAPTURES), int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    more = [ranges] if ranges > usual else []
+    ranged = captures.repartitionByRange(*more, "url_key", "captured_at", "page_id")
     return ranged.mapInArrow(run, schema).withColumn("place", F.monotonically_increasing_id())
 
 

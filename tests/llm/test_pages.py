@@ -95,3 +95,18 @@ def test_archives_give_back_every_page_in_order(spark, tmp_path):
     assert {page: r.refers_to for page, r in by_id.items() if r.record_type == "revisit"} == {1: 2, 3: 4, None: 2}
     keys = [(r.url_key, r.captured_at, r.page_id or 0) for r in found]
     assert keys == sorted(keys)
+
+
+def test_archives_with_payloads_that_look_like_their_ends(spark, tmp_path, monkeypatch):
+    # Made-up payloads of line breaks in every arrangement, and one much longer than a reader's buffer.
+    ends = ["", "\r", "\n", "\r\n", "\r\n\r", "\r\n\r\n", "\r\r\n", "\r\n\r\n\r\n", "\n\r\n\r\n"]
+    htmls = [start + body + end for start in ends for body in ("x", "é" * 300_000) for end in ends[:: 8 if len(body) > 1 else 1]] + ends
+    pages = spark.createDataFrame([(i, f"http://a.example/{i % 3}", html) for i, html in enumerate(htmls)], "page_id long, url string, html string")
+    monkeypatch.setattr(web_archive, "RANGE_CAPTURES", 5)
+    for files in (1, 40):  # every payload ends an archive at some point
+        found = web_archive.archive_pages(pages.repartition(files), str(tmp_path / f"archives-{files}")).orderBy("place").collect()
+        assert {r.page_id: r.payload_digest for r in found} == {i: b32encode(sha1(html.encode()).digest()).decode() for i, html in enumerate(htmls)}
+        assert len(found) == len(htmls)
+        keys = [(r.url_key, r.captured_at, r.page_id) for r in found]
+        assert keys == sorted(keys)
+    assert web_archive.archive_pages(pages.limit(0), str(tmp_path / "none")).count() == 0
