@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import observation_date
-from stationlake.functions.numbers import rounded_ratio
+from stationlake.functions.numbers import decimal_of, rounded_units
 from stationlake.operators.lines import STAGE_HOURLY_SQL
 from stationlake.schema import DEC_SQL
 
@@ -75,11 +75,11 @@ def _dated(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("date", observation_date("year", "month", "day")).where("date is not null")
 
 
-def _timed(hourly: DataFrame) -> DataFrame:
-    """Rows with a whole date and an hour of the day, as ``hour_start``."""
-    usable = F.col("hour").between(0, 23)
-    start = F.when(usable, F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0)))
-    return _dated(hourly).withColumn("hour_start", start).where("hour_start is not null")
+def _hour_start() -> Column:
+    """Start of a reading's hour, NULL without a whole date and an hour of the day; an impossible date fails the query."""
+    # The date comes first, so that it is checked whatever the hour is.
+    hours = F.unix_date(observation_date("year", "month", "day")).cast("bigint") * 24 + F.when(F.col("hour").between(0, 23), F.col("hour"))
+    return F.timestamp_seconds(hours * 3600)
 
 
 def rain_events(hourly: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def rain_events(hourly: DataFrame) -> DataFrame:
 
     Of several reports of an hour the largest counts. Traces are not rain.
     """
-    hours = _timed(hourly).groupBy("station_id", "hour_start").agg(F.max("one_hour_precipitation").alias("amount"))
+    hours = hourly.withColumn("hour_start", _hour_start()).where("hour_start is not null")
+    hours = hours.groupBy("station_id", "hour_start").agg(F.max("one_hour_precipitation").alias("amount"))
     station = Window.partitionBy("station_id").orderBy("hour_start")
     last = F.unix_timestamp(F.lag("hour_start").over(station))
     goes_on = F.coalesce(F.unix_timestamp("hour_start") - last <= DRY_HOURS * 3600, F.lit(False))
@@ -103,30 +104,43 @@ def rain_events(hourly: DataFrame) -> DataFrame:
 
 
 def hourly_series(hourly: DataFrame) -> DataFrame:
-    """One row per station and hour with the mean of each reading; gaps below ``LONGEST_GAP`` hours lie on a straight line.
+    """One row per station and hour with the mean of each reading; gaps of up to ``LONGEST_GAP`` hours lie on a straight line.
 
     Nothing is filled before a reading's first value or after its last one.
+    One pass over a station's hours finds the values around each hour for all
+    readings. Means are whole numbers of 100,000ths, so that points between two
+    of them are rounded once.
     """
-    means = {name: rounded_ratio(F.sum(name), F.count(name), 5) for name in SERIES}
-    hours = _timed(hourly).groupBy("station_id", "hour_start").agg(F.count("*").alias("n_rows"), *(mean.alias(name) for name, mean in means.items()))
-    # Whole numbers of 100,000ths, so that points between two means are rounded once.
-    values = [F.struct(F.lit(name).alias("reading"), (F.col(name) * 100_000).cast("bigint").alias("value")) for name in SERIES]
-    points = hours.select("station_id", "hour_start", F.inline(F.array(*values))).where("value is not null")
-    series = Window.partitionBy("station_id", "reading").orderBy("hour_start")
-    gap = (F.unix_timestamp(F.lead("hour_start").over(series)) - F.unix_timestamp("hour_start")) / 3600
-    points = points.withColumns({"gap": gap.cast("int"), "next": F.lead("value").over(series)})
-    filled = F.when(F.col("gap") <= LONGEST_GAP, F.col("gap") - 1).otherwise(0)
-    points = points.withColumn("step", F.explode(F.sequence(F.lit(0), F.coalesce(filled, F.lit(0)))))
-    between = F.col("value") * (F.col("gap") - F.col("step")) + F.col("next") * F.col("step")
-    exact = F.when(F.col("step") == 0, rounded_ratio(F.col("value"), F.lit(100_000), 5))
-    value = exact.otherwise(rounded_ratio(between, F.col("gap") * 100_000, 5)).cast(DEC_SQL)
-    hour = F.timestamp_seconds(F.unix_timestamp("hour_start") + F.col("step") * 3600)
-    points = points.select("station_id", hour.alias("hour_start"), "reading", value.alias("value"))
-    rows = points.groupBy("station_id", "hour_start").agg(
-        *(F.max(F.when(F.col("reading") == name, F.col("value"))).alias(name) for name in SERIES)
-    )
-    rows = rows.join(hours.select("station_id", "hour_start", "n_rows"), ["station_id", "hour_start"], "left")
-    return rows.select("station_id", "hour_start", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), *SERIES)
+    means = [rounded_units(F.sum(name), F.count(name), 5).alias(name) for name in SERIES]
+    hours = hourly.withColumn("hour_start", _hour_start()).groupBy("station_id", "hour_start").agg(F.count("hour_start").alias("n_rows"), *means)
+    hours = hours.where("n_rows > 0").withColumn("at", (F.unix_timestamp("hour_start") / 3600).cast("bigint"))
+    station = Window.partitionBy("station_id").orderBy("at")
+    upto = station.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows are different hours, so a value within reach is at most so many rows ahead.
+    ahead = station.rowsBetween(1, LONGEST_GAP)
+    around = {"until": F.lead("at").over(station)}
+    for name in SERIES:
+        at = F.when(F.col(name).isNotNull(), F.col("at"))
+        around |= {f"{name}_from": F.last(name, True).over(upto), f"{name}_began": F.last(at, True).over(upto)}
+        around |= {f"{name}_to": F.first(name, True).over(ahead), f"{name}_ends": F.first(at, True).over(ahead)}
+    hours = hours.withColumns(around)
+    # Hours without any row follow the last hour before them.
+    missing = F.when(F.col("until") - F.col("at") <= LONGEST_GAP, F.col("until") - F.col("at") - 1).otherwise(0)
+    hours = hours.withColumn("step", F.explode(F.sequence(F.lit(0).cast("bigint"), missing)))
+    hour = F.col("at") + F.col("step")
+
+    def value(name: str) -> Column:
+        began, ends = F.col(f"{name}_began"), F.col(f"{name}_ends")
+        line = F.col(f"{name}_from") * (ends - hour) + F.col(f"{name}_to") * (hour - began)
+        return F.when(began == hour, F.col(f"{name}_from")).when(ends - began <= LONGEST_GAP, rounded_units(line, ends - began, 0))
+
+    rows = hours.select(
+        "station_id",
+        F.timestamp_seconds(hour * 3600).alias("hour_start"),
+        F.when(F.col("step") == 0, F.col("n_rows")).otherwise(0).alias("n_rows"),
+        *(value(name).alias(name) for name in SERIES),
+    ).where(F.coalesce(*SERIES).isNotNull())
+    return rows.select("station_id", "hour_start", "n_rows", *(decimal_of(F.col(name), 5).cast(DEC_SQL).alias(name) for name in SERIES))
 
 
 def suspect_readings(hourly: DataFrame) -> DataFrame:

@@ -313,7 +313,8 @@ def rain_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     """A regular hourly series per station, with short gaps filled."""
-    return series.hourly_series(_current_hours(spark, folder))
+    listing, lines = _inputs(spark, folder)
+    return series.hourly_series(jobs.stage_hourly(listing, lines))
 
 
 def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:

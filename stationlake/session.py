@@ -17,6 +17,11 @@ REQUIRED_CONF = {
     # Splits a busy file's partition even where that costs another exchange after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # The JVM never compiles a method above 8,000 bytes; Spark then splits a long step up instead of having it interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parsing a MB takes seconds: small tasks share it evenly, and large files of a landing folder don't end up in one task.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 

@@ -3,6 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from stationlake.functions.numbers import rounded_ratio
 from stationlake.operators import series
 from stationlake.schema import HOURLY_SCHEMA, SUMMARY_SCHEMA
 
@@ -58,6 +62,38 @@ def test_hourly_series(spark):
     }
 
 
+def test_hourly_series_of_readings_with_gaps_of_their_own(spark):
+    # (hour, temperature, dew point): each reading is filled between its own values, also across hours that only the other has.
+    readings = [(0, 1, None), (2, None, -6), (3, None, -7), (6, 2, None), (9, None, -1), (16, 5, None), (None, 9, 9), (24, 9, 9)]
+    rows = [(A, 2024, 2, 1, h, t, dew, None, None, None, None, None, None) for h, t, dew in readings]
+    found = {plain(r.hour_start).hour: (r.n_rows, r.air_temperature, r.dew_point) for r in series.hourly_series(spark.createDataFrame(rows, HOURLY_SCHEMA)).collect()}
+    tens = {0: "1", 1: "1.16667", 2: "1.33333", 3: "1.5", 4: "1.66667", 5: "1.83333", 6: "2", 16: "5"}
+    dews = {2: "-6", 3: "-7", 4: "-6", 5: "-5", 6: "-4", 7: "-3", 8: "-2", 9: "-1"}
+    value = lambda of, hour: Decimal(of[hour]) if hour in of else None
+    assert found == {h: (int(h in (0, 2, 3, 6, 9, 16)), value(tens, h), value(dews, h)) for h in tens.keys() | dews.keys()}
+
+
+def test_hourly_series_sorts_a_station_once(spark):
+    plan = series.hourly_series(hourly(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("hour", [3, None, 24])
+def test_hourly_series_refuses_impossible_dates_at_any_hour(spark, hour):
+    rows = hourly(spark, [(A, (30, hour), 1, None)])
+    with pytest.raises(Exception, match="impossible date"):
+        series.hourly_series(rows).collect()
+    with pytest.raises(Exception, match="impossible date"):
+        series.rain_events(rows).collect()
+
+
+def test_means_of_totals_too_large_for_bigints(spark):
+    numbers = [(3 * 10**18 + 1, 10**8, "30000000000"), (-5, 2, "-2.5"), (-1, 3, "-0.3"), (1, 0, None), (None, 1, None)]
+    rows = spark.createDataFrame([(total, count) for total, count, _ in numbers], "total bigint, count bigint")
+    found = [row.x for row in rows.select(rounded_ratio(F.col("total"), F.col("count"), 1).alias("x")).collect()]
+    assert found == [x and Decimal(x) for _, _, x in numbers]
+
+
 def test_suspect_readings(spark):
     usual = [(A, (d, 0), 10 + d % 5, None) for d in range(1, 29)]
     # Quarters of the 31 readings are 11 and 14, so 2 and 23 are still usual.
