@@ -35,13 +35,15 @@ def _merge_aggs() -> list[Column]:
     return aggs
 
 
-def version_partials(versions: DataFrame, lines: DataFrame) -> DataFrame:
+def version_partials(versions: DataFrame, lines: DataFrame, keep_bad: bool = False) -> DataFrame:
     """One row per version, station, date and flags, with mergeable aggregates.
 
     ``versions`` needs ``version_id`` and ``station_id``, one row per version.
     A line that does not parse lands in the version's ``bad_line`` group with
     no date; a parsed line whose date parts are all present but form no real
     date lands in a ``bad_date`` group. ``date`` is NULL when a part is missing.
+    With ``keep_bad`` the lines of both kinds are kept as ``line``, equal ones of
+    a version in one row.
     """
     tagged = lines_of(versions, lines, ("station_id",))
     parsed = lenient_rows(tagged, keep_plain=True).withColumn(
@@ -55,7 +57,10 @@ def version_partials(versions: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(plain, F.make_date(y, m, d)).otherwise(date_or_null(y, m, d)).alias("date"),
         (~plain & F.coalesce(present & ~is_real_date(y, m, d), F.lit(False))).alias("bad_date"),
     ).drop(PLAIN)
-    return keyed.groupBy(*PARTIAL_KEY).agg(*partial_aggregates())
+    if not keep_bad:
+        return keyed.groupBy(*PARTIAL_KEY).agg(*partial_aggregates())
+    keyed = keyed.withColumn("line", F.when(F.col("bad_line") | F.col("bad_date"), F.col("line")))
+    return keyed.groupBy(*PARTIAL_KEY, "line").agg(*partial_aggregates())
 
 
 def damaged(partials: DataFrame) -> DataFrame:

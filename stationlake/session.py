@@ -19,6 +19,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # The JVM never compiles a method above 8,000 bytes; Spark then splits a long step up instead of having it interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A landing folder has a folder for each file: list many of them in a task, not one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Parsing a MB takes seconds: small tasks share it evenly, and large files of a landing folder don't end up in one task.
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -60,7 +60,7 @@ def append_versions(batch: DataFrame, listing: DataFrame, store: YearStore, quar
     known = F.when(F.col("listed"), F.col("version_id")).otherwise(unknown)
     lines = batch.join(listed, "version_id", "left").select(known.alias("version_id"), "line")
     versions = station_versions(listing)
-    partials, partials_path = materialize(version_partials(versions, lines), f"history-partials-{epoch_id}")
+    partials, partials_path = materialize(version_partials(versions, lines, keep_bad=True), f"history-partials-{epoch_id}")
     try:
         bad = damaged(partials).select("version_id")
         rows = summary_of(partials.join(bad, "version_id", "left_anti"), ("version_id",))
@@ -68,9 +68,9 @@ def append_versions(batch: DataFrame, listing: DataFrame, store: YearStore, quar
         try:
             broken = rows.where("rule is not null").select("version_id", "rule").distinct()
             broken = broken.join(versions, "version_id").select("version_id", "object_key", F.lit(None).cast("string").alias("line"), F.col("rule").alias("reason"))
-            if not bad.isEmpty():  # only then are the lines read again
-                failing = malformed(lines_of(versions.join(bad, "version_id", "left_semi"), lines, ("object_key",)))
-                broken = broken.union(failing.select("version_id", "object_key", "line", "reason"))
+            each = F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("copy")
+            failing = partials.where("bad_line or bad_date").select("version_id", "line", each).join(versions, "version_id")
+            broken = broken.union(malformed(failing).select("version_id", "object_key", "line", "reason"))
             broken.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={epoch_id}")
             good = rows.join(rows.where("rule is not null").select("version_id"), "version_id", "left_anti")
             good = good.join(versions.select("version_id", "last_modified"), "version_id")

@@ -84,6 +84,26 @@ def test_periods_and_quarantine(spark, tmp_path, bucket):
     assert past == {dt.date(2024, 2, 28): 30, dt.date(2024, 2, 29): 5}
 
 
+def test_damaged_lines_are_kept_without_reading_files_again(spark, tmp_path, bucket):
+    listing, _, _ = bucket
+    # Made-up damage: the same broken line twice, an empty one and an impossible date.
+    bad = ["2024 02 28", "2024 02 28", "", "2024 02 30 00 1 1 1 1 1 1 1 1"]
+    lines = spark.createDataFrame([(5, line) for line in day(1) + bad] + [(1, line) for line in day(10)], "version_id bigint, line string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    batch = spark.createDataFrame(lines.rdd.mapPartitions(read), lines.schema)
+    reads.value = 0
+    sh.append_versions(batch, listing, store := sh.history_store(spark, str(tmp_path / "kept")), str(tmp_path / "kept-bad"), 0)
+    assert reads.value == lines.count() and {row.version_id for row in store.read().collect()} == {1}
+    found = spark.read.parquet(str(tmp_path / "kept-bad")).select("line", "reason").collect()
+    assert sorted(map(tuple, found)) == sorted(zip(bad, ["field_count"] * 3 + ["bad_date"]))
+
+
 def test_order_micro_batches_and_restarts_do_not_matter(spark, tmp_path, bucket, monkeypatch):
     monkeypatch.setattr(sh, "CROWDED", 2)  # files are put together on the way
     opened, append = [], sh.append_versions
