@@ -25,6 +25,7 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         # Of a link, the larger end moves to the least around the smaller one.
         larger = links.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("least").alias("b")).distinct()
+        larger = stored(larger, "larger-ends")
         own = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(own, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(smaller.union(own.select("a", F.col("least").alias("b"))).distinct(), "links")

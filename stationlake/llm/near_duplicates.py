@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.batches import in_slices, stored
 from stationlake.llm.links import components
 from stationlake.llm.shingles import mixed, shingle_set, signature, similarity
+from stationlake.sinks.scratch import materialize, remove
 
 # Hundredths of the union that the intersection of two sets has to reach.
 SIMILAR = 85
@@ -156,8 +157,8 @@ def _agreement(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long, equal int")
 
 
-def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _links(pairs: DataFrame, documents: DataFrame, similar: int, purpose: str) -> DataFrame:
+    """The pairs whose full sets are similar enough, stored; the copy of their texts goes afterwards."""
 
     def run(batches):
         shingle = lru_cache(_REMEMBERED_SETS)(shingle_set)
@@ -171,16 +172,19 @@ def _links(pairs: DataFrame, documents: DataFrame, similar: int) -> DataFrame:
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Merged at every size: a large part of a corpus is paired, so its ids are no table to broadcast.
     # Of rows that repeat an id, one text is compared.
-    texts = stored(documents.join(paired.hint("merge"), "id").dropDuplicates(["id"]), "paired-texts")
+    texts, path = materialize(documents.join(paired.hint("merge"), "id").dropDuplicates(["id"]), "paired-texts")
     for name in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")), name)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    links = stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), purpose)
+    remove(documents.sparkSession, path)
+    return links
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
-    """How often each bucket of shingles occurs in the texts: one array of fixed size for any corpus.
+    """How often each bucket of shingles occurs in the texts, as a level: one array of fixed size for any corpus.
 
-    Each task counts in an array, whose parts are then added up, one part in one task.
+    Each task counts in an array, whose parts are then added up, one part in one task. The driver
+    gets a byte for each bucket: eight levels for each doubling, which is all that an order needs.
     """
     kind = "part int, counts binary"
 
@@ -195,19 +199,25 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
         sums = {}
         for batch in batches:
             for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-        yield from _counter_parts(sums)
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, f"u{len(counts) // _PART}").astype(np.int64)
+        yield from _counter_parts({part: _levels(counts) for part, counts in sums.items()})
 
     summed = texts.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
-    frequencies = np.ones((BUCKETS // _PART, _PART), np.uint32)
-    for part, counts in zip(*(column.to_pylist() for column in summed.columns)):
-        frequencies[part] = np.maximum(np.frombuffer(counts, np.uint32), 1)
+    frequencies = np.zeros((BUCKETS // _PART, _PART), np.uint8)
+    for batch in summed.to_batches():
+        for part, levels in zip(*batch.columns):
+            frequencies[part.as_py()] = np.frombuffer(levels.as_buffer(), np.uint8)
     return frequencies.ravel()
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Eight times the binary logarithm of each count, in a byte; 0 for none or one."""
+    return np.minimum(8 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+
+
 def _counter_parts(counts: dict[int, np.ndarray]):
-    """The parts of an array of counters that aren't all zero, as Arrow batches."""
-    used = [(part, np.minimum(n, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()) for part, n in counts.items() if n.any()]
+    """The parts of an array of counters that aren't all zero, as Arrow batches; each in as few bytes as its counts need."""
+    used = [(part, n.astype(np.min_scalar_type(n.max())).tobytes()) for part, n in counts.items() if n.any()]
     for start in range(0, len(used), 256):
         parts, values = zip(*used[start : start + 256])
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(values, pa.binary())], names=["part", "counts"])
@@ -279,14 +289,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     neighbours = stored(_neighbours(_posts(classes)), "neighbours")
     compared = _compared(neighbours, classes, similar)
     pairs = stored(compared.where(F.col("equal") >= match_threshold(similar)).select("a", "b"), "pairs")
-    links = stored(_links(pairs, rows, similar), "links-of-signatures")
-    linked = components(links)
-    grouped = classes.select("id").distinct().join(linked, "id", "left")
+    links = _links(pairs, rows, similar, "links-of-signatures")
+    grouped = classes.select("id").distinct().join(components(links), "id", "left")
     grouped = stored(grouped.select("id", F.coalesce("component_id", "id").alias("component_id")), "grouped")
-    missed = stored(_links(stored(_across(rows, grouped, similar), "pairs-across"), rows, similar), "links-across")
+    missed = _links(stored(_across(rows, grouped, similar), "pairs-across"), rows, similar, "links-across")
     if not missed.isEmpty():
-        linked = components(links.union(missed))
-    groups = classes.select("digest", "id").join(linked, "id", "left")
+        grouped = components(links.union(missed))
+    groups = classes.select("digest", "id").join(grouped, "id", "left")
     groups = groups.select("digest", F.coalesce("component_id", "id").alias("component_id"))
     found = sketches.drop("signature").join(groups, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

@@ -153,10 +153,11 @@ def _word_vectors(texts: DataFrame) -> WordVectors:
 
     schema = "word string, " + ", ".join(f"{name} double" for name in names)
     totals = texts.mapInArrow(summed, schema).groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
-    rows = totals.orderBy(F.desc(names[0]), "word").limit(VOCABULARY).collect()
-    vectors = np.array([row[2:] for row in rows], np.float32).reshape(len(rows), SIZE)
+    # As an Arrow table: for collect(), the driver would merge the commonest words of every partition itself.
+    rows = totals.orderBy(F.desc(names[0]), "word").limit(VOCABULARY).toArrow()
+    vectors = np.column_stack([rows[name].to_numpy().astype(np.float32) for name in names[1:]])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    return WordVectors([row.word for row in rows], np.vstack([vectors, np.zeros((1, SIZE), np.float32)]))
+    return WordVectors(rows["word"].to_pylist(), np.vstack([vectors, np.zeros((1, SIZE), np.float32)]))
 
 
 def train(documents: DataFrame, labels: DataFrame, bound: int = TRAINING_ROWS) -> QualityModel | None:
@@ -180,13 +181,14 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = TRAINING_ROWS) -
             arrays = [pa.array(vectors, pa.list_(pa.float32())), batch.column(1), batch.column(2)]
             yield pa.RecordBatch.from_arrays(arrays, names=["pooled", "doc_id", "quality"])
 
-    found = sample.mapInArrow(pooled, "pooled array<float>, doc_id long, quality int").collect()
+    found = sample.mapInArrow(pooled, "pooled array<float>, doc_id long, quality int").toArrow()
     sample.unpersist()
-    found.sort(key=lambda row: (row.doc_id, row.pooled))
-    classes = np.array([row.quality for row in found], np.int64)
+    classes = found["quality"].to_numpy().astype(np.int64)
     if len(set(classes.tolist())) < 2:
         return None
-    return fit(words, np.array([row.pooled for row in found], np.float32), classes)
+    inputs = found["pooled"].combine_chunks().flatten().to_numpy().reshape(len(classes), -1)
+    order = np.lexsort([*inputs.T[::-1], found["doc_id"].to_numpy()])
+    return fit(words, inputs[order], classes[order])
 
 
 def score_quality(frame: DataFrame, model: QualityModel | None, text: str = "text", good: float = GOOD) -> DataFrame:

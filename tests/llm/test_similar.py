@@ -3,8 +3,9 @@ import random
 import numpy as np
 
 from stationlake.llm import neighbours
-from stationlake.llm.near_duplicates import near_duplicates
+from stationlake.llm.near_duplicates import BUCKETS, _frequencies, near_duplicates
 from stationlake.llm.neighbours import nearest
+from stationlake.llm.shingles import shingle_set
 
 
 def shingles(text):
@@ -106,3 +107,13 @@ def test_neighbours_over_several_blocks_and_repeated_rows(spark, monkeypatch):
         else:  # all candidates, since there are fewer than asked for
             products = vectors @ vectors[query]
             assert ids == [i for i in np.lexsort((np.arange(300), -products)) if i != query]
+
+
+def test_shingle_frequencies_reach_the_driver_as_a_byte_each(spark):
+    rows = [("one two three four five",)] * 300 + [("six seven eight nine ten",)] * 3 + [("",), (None,)]
+    found = _frequencies(spark.createDataFrame(rows, "text string").repartition(3))
+    assert found.nbytes == BUCKETS
+    often, seldom = (
+        found[int(shingle_set(text)[0] >> np.uint64(42))] for text in ("one two three four five", "six seven eight nine ten")
+    )
+    assert (often, seldom, np.count_nonzero(found)) == (65, 12, 2)
