@@ -50,7 +50,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each text; a text that its ids don't give back fails the job."""
-    encoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "source", "lang", "text")))
+    # Written in between: a task that encodes and decodes holds two Python workers with a vocabulary each.
+    ids = stored(byte_bpe.encode(docs.select("doc_id", "source", "lang", "text")), "token-ids")
+    encoded = byte_bpe.decode(ids)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     checked = F.when(same, F.col("token_ids")).otherwise(F.raise_error("decoding gave another text").cast("binary"))
     return encoded.select("doc_id", "source", "lang", "n_tokens", checked.alias("token_ids"))

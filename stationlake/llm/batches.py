@@ -36,10 +36,15 @@ def limit_batches(frame: DataFrame) -> None:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """The batches in parts, since Python needs a multiple of what Arrow does for the same texts."""
+    """The batches in parts, since Python needs a multiple of what Arrow does for the same texts.
+
+    After the last one, memory that Arrow no longer uses goes back to the system:
+    Spark keeps the worker for later tasks, with all that it holds.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(

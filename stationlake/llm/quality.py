@@ -54,15 +54,18 @@ def neighbour_sums(texts: list[str]) -> tuple[list[str], np.ndarray]:
         found += [ids.setdefault(word, len(ids)) for word in _PARTS.findall(text)]
         found += [-1] * _REACH  # neighbours end with the text
     places = np.array(found, np.int64)
-    vectors = np.vstack([index_vectors(list(ids)), np.zeros((1, SIZE), np.float32)])[places]
-    around = np.zeros_like(vectors)
-    for step in range(1, _REACH + 1):
-        around[step:] += vectors[:-step]
-        around[:-step] += vectors[step:]
     inside = places >= 0
-    places, around = places[inside], around[inside]
-    sums = [np.bincount(places, around[:, i], len(ids)) for i in range(SIZE)]
-    return list(ids), np.column_stack([np.bincount(places, minlength=len(ids)), *sums])
+    words = places[inside]
+    sums = [np.bincount(words, minlength=len(ids))]
+    # One entry of the vectors at a time: a whole vector for every word of the texts takes SIZE times the memory.
+    for entries in np.vstack([index_vectors(list(ids)), np.zeros((1, SIZE), np.float32)]).T:
+        entries = entries[places]
+        around = np.zeros_like(entries)
+        for step in range(1, _REACH + 1):
+            around[step:] += entries[:-step]
+            around[:-step] += entries[step:]
+        sums.append(np.bincount(words, around[inside], len(ids)))
+    return list(ids), np.column_stack(sums)
 
 
 @dataclass
@@ -169,8 +172,8 @@ def train(documents: DataFrame, labels: DataFrame, bound: int = TRAINING_ROWS) -
     spark = documents.sparkSession
     known = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    rows = bounded_sample(known, "doc_id", bound).collect()  # ids and labels only
-    chosen = spark.createDataFrame(rows, known.schema)
+    # Ids and labels only. As an Arrow table, which needs no further Python workers to become a frame again.
+    chosen = spark.createDataFrame(bounded_sample(known, "doc_id", bound).toArrow(), known.schema)
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "doc_id", "quality").persist()
     words = _word_vectors(sample.select("text"))

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stationlake.llm import language, quality
@@ -43,6 +45,22 @@ def test_quality_of_held_out_texts(spark):
     assert quality.score_quality(frame, None).where("score = 0.5 and predicted = 1").count() == frame.count()
 
 
+def test_neighbours_are_summed_in_little_memory():
+    vectors = dict(zip("abc", quality.index_vectors(list("abc"))))
+    words, sums = quality.neighbour_sums(["a b a c", "", "c"])
+    assert words == ["a", "b", "c"] and sums[:, 0].tolist() == [2, 1, 2]
+    # Neighbours of both a, of b, and of the first c; the other text has none.
+    wanted = [2 * vectors["a"] + 2 * vectors["b"] + vectors["c"], 2 * vectors["a"] + vectors["c"], vectors["a"] + vectors["b"]]
+    assert np.array_equal(sums[:, 1:], wanted)
+    texts = [" ".join(f"w{(i * j) % 97}" for j in range(1000)) for i in range(200)]
+    tracemalloc.start()
+    try:
+        quality.neighbour_sums(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100 * 200_000  # bytes a word
+    finally:
+        tracemalloc.stop()
+
+
 def test_samples_of_large_tables_and_rare_kinds(spark, monkeypatch):
     from stationlake.llm import training
 

@@ -3,7 +3,7 @@ import random
 import corpus_pipeline
 
 
-def test_stages_keep_clean_documents_and_act_on_others(spark, tmp_path):
+def test_stages_keep_clean_documents_and_act_on_others(spark, tmp_path, capsys):
     draw = random.Random(8)
     # Made-up documents: clean ones, junk, a near copy, a test passage, an address.
     words = [f"{a}{b}" for a in ("ba", "lo", "mi", "ter", "su") for b in ("na", "ri", "ton", "de", "ko", "x")]
@@ -30,3 +30,5 @@ def test_stages_keep_clean_documents_and_act_on_others(spark, tmp_path):
     assert "<EMAIL>" in texts["personal_data"][303] and "ann@" not in texts["personal_data"][303]
     encoded = corpus_pipeline.STAGES[-1][1](spark, documents, folder)
     assert encoded.where("n_tokens > 0").count() == len(texts["personal_data"])
+    encoded.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # Python workers that a task holds at once
